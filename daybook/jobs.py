@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import daily
+from daybook.plans import comparison, daily, periods, products
 from daybook.sources import Tables
 
 
@@ -84,3 +84,161 @@ def daily_distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFr
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.load(spark, data_dir)
     return daily.price_history(t.tickets, t.products)
+
+
+# ------------------------------------------------------------ product level
+
+def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.active_products(Tables.load(spark, data_dir).products)
+
+
+def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.category_prices(Tables.load(spark, data_dir).products)
+
+
+def product_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_name_clashes(Tables.load(spark, data_dir).products)
+
+
+def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.product_ranking(t.tickets, t.products, day)
+
+
+def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.top_ten_products(t.tickets, t.products, day)
+
+
+def top_products_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.top_products_month(t.tickets, t.products, day)
+
+
+def weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.weekly_top_products(t.tickets, t.products, day)
+
+
+def product_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.product_classification(t.tickets, t.products, day)
+
+
+def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.category_trend(t.tickets, t.products, day)
+
+
+def monthly_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.monthly_top_categories(t.tickets, t.products, day)
+
+
+def per_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.per_product_forecast(t.tickets, t.products, day)
+
+
+# ------------------------------------------------------------- period level
+
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.daily_trend(t.tickets, day)
+
+
+def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.recent_trend(t.tickets, day)
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.hourly_profile(t.tickets, day)
+
+
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.peak_hours(t.tickets, day)
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.dashboard_kpis(t.tickets, t.expenses, day)
+
+
+def weekly_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.weekly_by_day(t.tickets, day)
+
+
+def week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.week_summary(t.tickets, day)
+
+
+def monthly_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.monthly_by_day(t.tickets, day.year, day.month)
+
+
+def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.month_summary(t.tickets, day.year, day.month)
+
+
+def daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.daily_averages(t.tickets, day)
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.forecast(t.tickets, day)
+
+
+def forecast_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.forecast_recommendation(t.tickets, day)
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return periods.weekday_profile(t.tickets, day)
+
+
+# --------------------------------------------------------------- comparisons
+
+def compare_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.compare_months(t.tickets, day)
+
+
+def compare_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.compare_weeks(t.tickets, day)
+
+
+def month_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.month_variation(t.tickets, day)
+
+
+def week_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.week_variation(t.tickets, day)
+
+
+def comparison_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.comparison_insights(t.tickets, day, "month")
+
+
+def comparison_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.comparison_recommendations(t.tickets, day, "month")
+
+
+def trend_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return comparison.trend_insights(t.tickets, t.products, day)

@@ -1,9 +1,9 @@
 """Joining sales figures to the product catalog.
 
 The catalog is a dimension of a few hundred rows that does not grow with the
-sales. It is broadcast only after its row count is checked against
-``BROADCAST_MAX_ROWS``; above that it joins by shuffle like any other table and
-adaptive execution decides at run time. Facts are always aggregated by
+sales. For inner joins it is broadcast only after its row count is checked
+against ``BROADCAST_MAX_ROWS``; above that it joins by shuffle like any other
+table and adaptive execution decides at run time. Facts are always aggregated by
 product_id *before* the join, so the join sees at most one row per product.
 """
 
@@ -27,14 +27,15 @@ def active(products: DataFrame) -> DataFrame:
     return products.filter(F.col("active") == F.lit(True))
 
 
-def catalog_preserving_join(per_product: DataFrame, products: DataFrame,
-                            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def catalog_preserving_join(per_product: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalog row with its per-product figures (null when unsold).
 
-    Written as ``figures RIGHT JOIN catalog`` so the catalog is the broadcast
-    build side while the preserved side is still the catalog.
+    An outer join can only broadcast its non-preserved side, so this is
+    ``catalog LEFT JOIN figures``: the figures are already reduced to one row
+    per product, and adaptive execution broadcasts them once their measured
+    size is small, falling back to a sort-merge join otherwise.
     """
-    return per_product.join(catalog_side(products, max_rows), "product_id", "right")
+    return products.join(per_product, "product_id", "left")
 
 
 def catalog_inner_join(per_product: DataFrame, products: DataFrame,
