@@ -17,8 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import comparison, daily, periods, products
+from daybook.plans import comparison, daily, intake, periods, products, quality
+from daybook.session import new_work_dir
 from daybook.sources import Tables
+from daybook.sources.schemas import EXPENSES, TICKETS
 
 
 def latest_business_day(tables: Tables) -> dt.date:
@@ -242,3 +244,46 @@ def comparison_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     t, day = _open(spark, data_dir)
     return comparison.trend_insights(t.tickets, t.products, day)
+
+
+# ----------------------------------------------------------- data quality
+
+def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    return quality.check_integrity(t.tickets, t.products, t.expenses)
+
+
+def off_hours_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.off_hours_sales(Tables.load(spark, data_dir).tickets)
+
+
+def late_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_tickets(Tables.load(spark, data_dir).tickets)
+
+
+def load_clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "load_clean_tickets")
+    quality.load_clean_tickets(t.tickets, t.products, out)
+    return quality.read_loaded(spark, out, TICKETS)
+
+
+def load_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "load_clean_expenses")
+    quality.load_clean_expenses(t.expenses, out)
+    return quality.read_loaded(spark, out, EXPENSES)
+
+
+# ----------------------------------------------------------------- intake
+
+def ingest_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "ingest_sale_requests")
+    intake.write_intake(spark, t.sale_requests, t.products, t.tickets, out)
+    return intake.read_intake(spark, out)
+
+
+def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    return intake.rejections_by_reason(t.sale_requests, t.products)
