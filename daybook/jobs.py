@@ -17,9 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import comparison, daily, intake, periods, products, quality
-from daybook.session import new_work_dir
-from daybook.sources import Tables
+from daybook.plans import changes, comparison, daily, intake, periods, products, quality
+from daybook.session import ensure_checkpoint_dir, new_work_dir
+from daybook.sources import Tables, read_table
+from daybook.sources.sinks import write_partitioned
 from daybook.sources.schemas import EXPENSES, TICKETS
 
 
@@ -287,3 +288,50 @@ def ingest_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.load(spark, data_dir)
     return intake.rejections_by_reason(t.sale_requests, t.products)
+
+
+# --------------------------------------------------------------- change sets
+
+def product_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    return changes.product_change_outcomes(t.products, t.product_changes, t.tickets)
+
+
+def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the new catalog snapshot and the change outcomes; return the snapshot."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "apply_product_changes")
+    dec = changes.product_change_decisions(t.products, t.product_changes, t.tickets)
+    (dec.select("change_id", "op", "product_id", "reason").write.mode("overwrite")
+     .parquet(f"{out}/outcomes"))
+    (changes.apply_product_changes(t.products, t.product_changes, t.tickets, dec)
+     .write.mode("overwrite").parquet(f"{out}/products"))
+    return read_table(spark, out, "products")
+
+
+def expense_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    return changes.expense_change_outcomes(t.expenses, t.expense_changes)
+
+
+def apply_expense_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the new expense table and the change outcomes; return the table."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "apply_expense_changes")
+    (changes.expense_change_outcomes(t.expenses, t.expense_changes)
+     .write.mode("overwrite").parquet(f"{out}/outcomes"))
+    (changes.apply_expense_changes(t.expenses, t.expense_changes)
+     .write.mode("overwrite").parquet(f"{out}/expenses"))
+    return spark.read.parquet(f"{out}/expenses")
+
+
+def apply_sale_voids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the remaining tickets and the void outcomes; return the outcomes."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "apply_sale_voids")
+    outcomes = changes.sale_void_outcomes(t.sale_voids, t.tickets, t.products)
+    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    written = spark.read.parquet(f"{out}/outcomes")
+    write_partitioned(changes.remaining_tickets(t.tickets, written), f"{out}/tickets", ["sale_date"])
+    return written
