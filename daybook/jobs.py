@@ -17,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import changes, comparison, daily, intake, periods, products, quality
+from daybook.operators.rollup import ROLLUP_SALE_COLUMNS, day_product_rollup
+from daybook.operators.sales import distinct_sales
+from daybook.plans import changes, comparison, daily, intake, periods, products, quality, rollups
 from daybook.session import ensure_checkpoint_dir, new_work_dir
 from daybook.sources import Tables, read_table
 from daybook.sources.sinks import write_partitioned
@@ -335,3 +337,35 @@ def apply_sale_voids(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/outcomes")
     write_partitioned(changes.remaining_tickets(t.tickets, written), f"{out}/tickets", ["sale_date"])
     return written
+
+
+# --------------------------------------------------------- stored summaries
+
+def daily_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the day x product summary partitioned by sale_date and read it back."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "daily_product_rollup")
+    rollups.write_daily_product_rollup(t.tickets, out)
+    schema = rollups.daily_product_rollup(t.tickets).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
+
+
+def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the tickets slice by slice (quarterly created_at cut-offs) into a stored summary."""
+    t = Tables.load(spark, data_dir)
+    store = new_work_dir(spark, "incremental_daily_rollup")
+    after = None
+    for until in rollups.slice_ends(t.tickets):
+        rollups.merge_ticket_slice(spark, t.tickets, store, after, until)
+        after = until
+    schema = day_product_rollup(distinct_sales(t.tickets, ROLLUP_SALE_COLUMNS)).schema
+    return rollups.read_rollup_store(spark, store, schema)
+
+
+def publish_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger partitioned by day and read the published table back."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "publish_daily_ledger")
+    rollups.publish_daily_ledger(spark, t.tickets, t.expenses, out)
+    schema = daily.daily_ledger(t.tickets, t.expenses).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
