@@ -39,22 +39,31 @@ def status_label(net) -> "F.Column":
             .otherwise(F.lit(L.STATUS_LOSS)))
 
 
-def daily_ledger(tickets: DataFrame, expenses: DataFrame,
-                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Per-day ledger over sale days and expense days (inactive expenses included).
-
-    ``start``/``end`` restrict both inputs before aggregation, so a one-day ledger
-    scans one day of each table.
-    """
+def sales_per_day(tickets: DataFrame, start: dt.date | None = None,
+                  end: dt.date | None = None) -> DataFrame:
+    """Ticket figures per sale day (column ``day``) from distinct sales."""
     sales = distinct_sales(tickets, ("sale_date", "product_id", "quantity", "total", "sale_ts"),
                            start, end)
-    per_day = (day_totals(day_product_rollup(sales))
-               .withColumnRenamed("sale_date", "day"))
-    spend = (in_days(expenses, "expense_date", start, end)
-             .groupBy(F.col("expense_date").alias("day"))
-             .agg(sum_money(F.when(F.col("active") == F.lit(True), F.col("amount")))
-                  .alias("expenses")))
-    joined = per_day.join(spend, "day", "full_outer")
+    return day_totals(day_product_rollup(sales)).withColumnRenamed("sale_date", "day")
+
+
+def expenses_per_day(expenses: DataFrame, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    """Active expense total per expense day; days with only inactive expenses give null."""
+    return (in_days(expenses, "expense_date", start, end)
+            .groupBy(F.col("expense_date").alias("day"))
+            .agg(sum_money(F.when(F.col("active") == F.lit(True), F.col("amount")))
+                 .alias("expenses")))
+
+
+def ledger_rows(per_day_sales: DataFrame, per_day_expenses: DataFrame) -> DataFrame:
+    """Ledger rows on the union of sale days and expense days.
+
+    ``per_day_sales`` has day, transactions, distinct_products, units, revenue,
+    min/max_total and first/last_time (seconds); ``per_day_expenses`` has day and
+    expenses. Both hold at most one row per calendar day.
+    """
+    joined = per_day_sales.join(per_day_expenses, "day", "full_outer")
     revenue = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(20,2)"))
     spent = F.coalesce(F.col("expenses"), F.lit(0).cast("decimal(20,2)"))
     net = (revenue - spent)
@@ -75,6 +84,16 @@ def daily_ledger(tickets: DataFrame, expenses: DataFrame,
     )
 
 
+def daily_ledger(tickets: DataFrame, expenses: DataFrame,
+                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Per-day ledger over sale days and expense days (inactive expenses included).
+
+    ``start``/``end`` restrict both inputs before aggregation, so a one-day ledger
+    scans one day of each table.
+    """
+    return ledger_rows(sales_per_day(tickets, start, end), expenses_per_day(expenses, start, end))
+
+
 def financial_status_today(tickets: DataFrame, expenses: DataFrame, as_of: dt.date) -> DataFrame:
     """The ledger row of ``as_of`` (none when nothing at all falls on that day)."""
     return daily_ledger(tickets, expenses, as_of, as_of)
