@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from daybook.operators.rollup import ROLLUP_SALE_COLUMNS, day_product_rollup
 from daybook.operators.sales import distinct_sales
-from daybook.plans import changes, comparison, daily, intake, periods, products, quality, rollups
+from daybook.plans import (
+    changes, comparison, daily, documents, intake, periods, products, quality, rollups,
+)
 from daybook.session import ensure_checkpoint_dir, new_work_dir
 from daybook.sources import Tables, read_table
-from daybook.sources.sinks import write_partitioned
+from daybook.sources.sinks import write_document, write_partitioned
 from daybook.sources.schemas import EXPENSES, TICKETS
 
 
@@ -369,3 +371,45 @@ def publish_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rollups.publish_daily_ledger(spark, t.tickets, t.expenses, out)
     schema = daily.daily_ledger(t.tickets, t.expenses).schema
     return spark.read.schema(schema).parquet(out).select(*schema.names)
+
+
+# ---------------------------------------------------------------- documents
+
+def _publish(spark: SparkSession, doc: DataFrame, job: str) -> DataFrame:
+    out = new_work_dir(spark, job)
+    write_document(doc, out)
+    return doc
+
+
+def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.dashboard_document(t.tickets, t.expenses, t.products, day),
+                    "dashboard_document")
+
+
+def weekly_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.weekly_report_document(t.tickets, t.products, day),
+                    "weekly_report_document")
+
+
+def monthly_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.monthly_report_document(t.tickets, day.year, day.month),
+                    "monthly_report_document")
+
+
+def forecast_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.forecast_document(t.tickets, day), "forecast_document")
+
+
+def trends_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.trends_document(t.tickets, t.products, day), "trends_document")
+
+
+def comparison_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return _publish(spark, documents.comparison_document(t.tickets, day, "month"),
+                    "comparison_document")
