@@ -18,6 +18,7 @@ from daybook.functions.text import folded_name_loose
 from daybook.functions.time import is_off_hours, local_instant, local_wall_time
 from daybook.operators.catalog import catalog_side
 from daybook.sources.schemas import EXPENSES, TICKETS
+from daybook.operators.summary import read_if_present
 from daybook.sources.sinks import write_partitioned
 
 CLEAN = "clean"
@@ -147,11 +148,17 @@ def load_clean_expenses(expenses: DataFrame, out: str) -> None:
 
 
 def read_loaded(spark: SparkSession, out: str, schema, status: str = CLEAN) -> DataFrame:
-    """Read back one side of a clean load with the table's declared columns."""
+    """Read back one side of a clean load with the table's declared columns.
+
+    A side with no rows was never written and reads as an empty table.
+    """
     from pyspark.sql.types import StringType, StructField, StructType
     fields = list(schema.fields) + ([StructField("rule", StringType(), True)]
                                     if status == QUARANTINE else [])
-    frame = spark.read.schema(StructType(fields)).parquet(f"{out}/load_status={status}")
+    full = StructType(fields)
+    frame = read_if_present(spark, f"{out}/load_status={status}", full)
+    if frame is None:
+        return spark.createDataFrame([], full)
     return frame.select(*[f.name for f in fields])
 
 
