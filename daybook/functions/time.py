@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.labels import CLOSE_HOUR, OPEN_HOUR
@@ -17,9 +17,25 @@ from daybook.functions.labels import CLOSE_HOUR, OPEN_HOUR
 LOCAL_OFFSET = "-05:00"
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Universal", "Zulu"}
+LOCAL_SHIFT = "INTERVAL 5 HOURS"
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def local_wall_time(instant: Column | str) -> Column:
-    """Local (UTC-5) wall-clock time of a stored instant, as TIMESTAMP_NTZ."""
+    """Local (UTC-5) wall-clock time of a stored instant, as TIMESTAMP_NTZ.
+
+    With the session clock on UTC (the setting of ``daybook.session``) this is
+    plain interval arithmetic, which stays inside generated code; any other
+    session zone goes through ``convert_timezone``.
+    """
     col = F.col(instant) if isinstance(instant, str) else instant
+    if _session_is_utc():
+        return (col - F.expr(LOCAL_SHIFT)).cast("timestamp_ntz")
     return F.convert_timezone(F.current_timezone(), F.lit(LOCAL_OFFSET),
                               col.cast("timestamp_ntz"))
 
@@ -27,6 +43,8 @@ def local_wall_time(instant: Column | str) -> Column:
 def local_instant(wall_time: Column | str) -> Column:
     """The instant (TIMESTAMP) of a local UTC-5 wall-clock time."""
     col = F.col(wall_time) if isinstance(wall_time, str) else wall_time
+    if _session_is_utc():
+        return (col + F.expr(LOCAL_SHIFT)).cast("timestamp")
     return F.convert_timezone(F.lit(LOCAL_OFFSET), F.current_timezone(), col).cast("timestamp")
 
 
