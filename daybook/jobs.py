@@ -23,7 +23,7 @@ from daybook.plans import (
     changes, comparison, daily, documents, intake, periods, products, quality, rollups,
 )
 from daybook.session import ensure_checkpoint_dir, new_work_dir
-from daybook.sources import Tables, read_table
+from daybook.sources import Tables, read_table, table_path
 from daybook.sources.sinks import write_document, write_partitioned
 from daybook.sources.schemas import EXPENSES, TICKETS
 
@@ -310,7 +310,7 @@ def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     (dec.select("change_id", "op", "product_id", "reason").write.mode("overwrite")
      .parquet(f"{out}/outcomes"))
     (changes.apply_product_changes(t.products, t.product_changes, t.tickets, dec)
-     .write.mode("overwrite").parquet(f"{out}/products"))
+     .write.mode("overwrite").parquet(table_path(out, "products")))
     return read_table(spark, out, "products")
 
 
