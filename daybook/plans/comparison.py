@@ -24,10 +24,22 @@ from daybook.plans.products import category_figures, product_classification
 METRICS = ("transactions", "units", "revenue", "avg_ticket", "distinct_products")
 
 
-def month_periods(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
-    """Whole calendar month of as_of (days after it included) and the whole month before."""
+def month_periods(as_of: dt.date, align: str = "calendar") -> dict[str, tuple[dt.date, dt.date]]:
+    """The month of as_of against the month before.
+
+    ``align='calendar'`` (default) compares the whole calendar month of as_of
+    (days after it included) with the whole previous month. ``align='to_date'``
+    compares the first days of the month up to as_of with the same days of the
+    previous month (clipped to its length), so partial months meet partial months.
+    """
     py, pm = previous_month(as_of)
-    return {"current": month_bounds(as_of.year, as_of.month), "previous": month_bounds(py, pm)}
+    current, previous = month_bounds(as_of.year, as_of.month), month_bounds(py, pm)
+    if align == "calendar":
+        return {"current": current, "previous": previous}
+    if align == "to_date":
+        last_prev = min(previous[1], previous[0] + dt.timedelta(days=as_of.day - 1))
+        return {"current": (current[0], as_of), "previous": (previous[0], last_prev)}
+    raise ValueError(f"align must be 'calendar' or 'to_date', got {align!r}")
 
 
 def week_periods(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
@@ -72,9 +84,9 @@ def _period_rows(both: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return both.selectExpr(expr)
 
 
-def compare_months(tickets: DataFrame, as_of: dt.date) -> DataFrame:
-    """Figures of as_of's calendar month against the whole previous month."""
-    both = _both_periods(tickets, month_periods(as_of))
+def compare_months(tickets: DataFrame, as_of: dt.date, align: str = "calendar") -> DataFrame:
+    """Figures of as_of's calendar month against the previous month (see ``month_periods``)."""
+    both = _both_periods(tickets, month_periods(as_of, align))
     return _period_rows(both, ("transactions", "units", "revenue", "avg_ticket",
                                "distinct_products", "operating_days"))
 

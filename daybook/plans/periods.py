@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions import labels as L
 from daybook.functions.money import ratio, round_half_up_long
 from daybook.functions.time import (
-    clock_text, hour_label, month_bounds, seconds_of_day, weekday_name, weekday_number, short_date,
+    check_report_period, clock_text, hour_label, month_bounds, seconds_of_day, weekday_name, weekday_number, short_date,
 )
 from daybook.operators.rollup import day_product_rollup, day_totals
 from daybook.operators.sales import distinct_sales
@@ -25,9 +25,21 @@ from daybook.operators.sales import distinct_sales
 DAY_COLUMNS = ("sale_date", "product_id", "quantity", "total")
 
 
-def day_figures(tickets: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Per day with sales in [start, end]: transactions, units, revenue, distinct_products."""
-    return day_totals(day_product_rollup(distinct_sales(tickets, DAY_COLUMNS, start, end)))
+def day_figures(tickets: DataFrame, start: dt.date | None, end: dt.date | None,
+                distinct_products: bool = False) -> DataFrame:
+    """Per day with sales in [start, end]: transactions, units, revenue.
+
+    With ``distinct_products`` the figures go through the day x product summary
+    (the number of a day's rows is its distinct products); without it the
+    distinct sales are aggregated by day directly, one shuffle fewer.
+    """
+    sales = distinct_sales(tickets, DAY_COLUMNS, start, end)
+    if distinct_products:
+        return day_totals(day_product_rollup(sales))
+    return sales.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total").cast("decimal(20,2)").alias("revenue"))
 
 
 def daily_trend(tickets: DataFrame, as_of: dt.date) -> DataFrame:
@@ -137,7 +149,7 @@ def dashboard_kpis(tickets: DataFrame, expenses: DataFrame, as_of: dt.date) -> D
 
 def weekly_by_day(tickets: DataFrame, end_date: dt.date) -> DataFrame:
     """Each day with sales in end_date - 6 .. end_date with weekday and short date."""
-    days = day_figures(tickets, end_date - dt.timedelta(days=6), end_date)
+    days = day_figures(tickets, end_date - dt.timedelta(days=6), end_date, distinct_products=True)
     return days.select(
         "sale_date", weekday_number("sale_date").alias("dow"), weekday_name("sale_date").alias("day_name"),
         short_date("sale_date").alias("short_date"), "transactions", "units", "revenue",
@@ -162,8 +174,10 @@ def week_summary(tickets: DataFrame, end_date: dt.date) -> DataFrame:
     return _best_worst(days)
 
 
-def monthly_by_day(tickets: DataFrame, year: int, month: int) -> DataFrame:
+def monthly_by_day(tickets: DataFrame, year: int, month: int, min_year: int = 2020,
+                   max_year: int | None = None) -> DataFrame:
     """Each day with sales of a calendar month (invalid month or year raise)."""
+    check_report_period(year, month, min_year, max_year)
     first, last = month_bounds(year, month)
     days = day_figures(tickets, first, last)
     return days.select(
@@ -172,8 +186,10 @@ def monthly_by_day(tickets: DataFrame, year: int, month: int) -> DataFrame:
         ratio("revenue", "transactions").alias("avg_ticket")).orderBy("sale_date")
 
 
-def month_summary(tickets: DataFrame, year: int, month: int) -> DataFrame:
+def month_summary(tickets: DataFrame, year: int, month: int, min_year: int = 2020,
+                  max_year: int | None = None) -> DataFrame:
     """Days operated, day of most revenue and day of most transactions of a month."""
+    check_report_period(year, month, min_year, max_year)
     first, last = month_bounds(year, month)
     days = day_figures(tickets, first, last)
     neg_day = -F.unix_date("sale_date")

@@ -148,9 +148,15 @@ def category_prices(products: DataFrame) -> DataFrame:
         (F.sum("price").cast("double") / F.count(F.lit(1))).alias("avg_price"))
 
 
-def active_products(products: DataFrame) -> DataFrame:
-    """The active catalog by name (binary order, as stored), then product_id."""
-    return active(products).orderBy("name", "product_id")
+def active_products(products: DataFrame, collation: str | None = None) -> DataFrame:
+    """The active catalog by name, then product_id.
+
+    Names compare by code point as stored unless ``collation`` names a Spark
+    collation (e.g. 'es' for Spanish dictionary order, 'es_CI_AI' ignoring case
+    and accents).
+    """
+    key = F.col("name") if collation is None else F.collate("name", collation)
+    return active(products).orderBy(key, F.col("product_id"))
 
 
 def product_name_clashes(products: DataFrame) -> DataFrame:

@@ -190,3 +190,31 @@ def test_off_hours_uses_recorded_time(spark):
     row = quality.off_hours_sales(t).first()
     assert row["recorded_hour"] == 15 and row["sale_ts"].hour == 8
     assert quality.late_tickets(t).first()["delay_seconds"] == 7 * 3600
+
+
+def test_report_period_checks(spark):
+    p, t, _, _ = frames(spark, [product(1, "A")], [ticket(1, 1, 1, 1000, D)])
+    with pytest.raises(ValueError):
+        periods.monthly_by_day(t, 2024, 13)
+    with pytest.raises(ValueError):
+        periods.month_summary(t, 2019, 5)
+    assert periods.monthly_by_day(t, 1998, 5, min_year=1990).count() == 0
+
+
+def test_month_comparison_aligned_to_date(spark):
+    mar31 = dt.date(2024, 3, 31)
+    p, t, _, _ = frames(spark, [product(1, "A")], [
+        ticket(1, 1, 1, 1000, dt.date(2024, 2, 29)), ticket(2, 1, 1, 1000, dt.date(2024, 3, 1)),
+        ticket(3, 1, 1, 1000, dt.date(2024, 2, 10))])
+    rows = {r["period"]: r["transactions"] for r in comparison.compare_months(t, mar31, "to_date").collect()}
+    assert rows == {"current": 1, "previous": 2}
+    early = {r["period"]: r["transactions"]
+             for r in comparison.compare_months(t, dt.date(2024, 3, 5), "to_date").collect()}
+    assert early == {"current": 1, "previous": 0}
+
+
+def test_catalog_order_by_collation(spark):
+    p, _, _, _ = frames(spark, [product(1, "Zeta"), product(2, "agua"), product(3, "Árbol"),
+                                product(4, "Brownie")])
+    assert [r["name"] for r in products.active_products(p).collect()] == ["Brownie", "Zeta", "agua", "Árbol"]
+    assert [r["name"] for r in products.active_products(p, "es").collect()] == ["agua", "Árbol", "Brownie", "Zeta"]
