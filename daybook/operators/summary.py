@@ -1,12 +1,12 @@
 """Idempotent merges into stored, day-partitioned summaries.
 
 Incremental jobs and streaming micro-batches both fold new rows into a summary
-table partitioned by day. Plain parquet has no MERGE, so a merge rewrites only
-the day partitions it touches (dynamic partition overwrite) and stamps every
-rewritten row with the id of the merge (``merged_by``). A merge that is run
-again, e.g. a micro-batch replayed after a crash, finds its own stamp on the
-days it already rewrote and leaves them alone, so it never counts a row twice
-and never loses one.
+table partitioned by month. Plain parquet has no MERGE, so a merge rewrites
+only the month partitions it touches (dynamic partition overwrite) and stamps
+every rewritten row with the id of the merge (``merged_by``). A merge that is
+run again, e.g. a micro-batch replayed after a crash, finds its own stamp on
+the months it already rewrote and leaves them alone, so it never counts a row
+twice and never loses one.
 
 Copies of the same input row arriving in different merges are screened by a
 log of the keys already merged, partitioned by arrival day: copies share their
@@ -72,34 +72,47 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
     return fresh
 
 
+SUMMARY_MONTH = "summary_month"
+
+
 def upsert_days(spark: SparkSession, delta: DataFrame, path: str, day_col: str,
                 combine: Callable[[DataFrame], DataFrame], merge_id: int) -> list:
-    """Fold ``delta`` into the summary at ``path``, rewriting only the touched days.
-
-    ``combine`` re-aggregates stored rows together with delta rows (its output
-    has the columns of ``delta``). Returns the days that were rewritten.
+    """Fold ``delta`` into the summary at ``path``, rewriting only the touched months.
+
+    The summary is stored partitioned by the month of ``day_col``: a summary
+    holds at most one row per day and key, so a month partition stays small at
+    any data size, and a late row rewrites one month of summary rows instead of
+    touching many tiny day folders. ``combine`` re-aggregates stored rows
+    together with delta rows (its output has the columns of ``delta``).
+    Returns every day ``delta`` touches, including days of months an earlier
+    attempt of the same merge already rewrote, so callers can refresh what
+    derives from them.
     """
+    delta = delta.withColumn(SUMMARY_MONTH, F.trunc(F.col(day_col), "MM"))
     days = touched_values(delta, day_col)
     if not days:
         return []
+    months = sorted({d.replace(day=1) for d in days if d is not None})
     stored_schema = delta.withColumn(MERGED_BY, F.lit(0).cast("bigint")).schema
     stored = read_if_present(spark, path, stored_schema)
     if stored is not None:
-        stored = stored.filter(_in_values(day_col, days))
+        stored = stored.filter(_in_values(SUMMARY_MONTH, months + [None] * (None in days)))
         done = [r[0] for r in stored.filter(F.col(MERGED_BY) >= merge_id)
-                .select(day_col).distinct().collect()]
+                .select(SUMMARY_MONTH).distinct().collect()]
         if done:
-            delta = delta.filter(~_in_values(day_col, done))
-            stored = stored.filter(~_in_values(day_col, done))
+            delta = delta.filter(~_in_values(SUMMARY_MONTH, done))
+            stored = stored.filter(~_in_values(SUMMARY_MONTH, done))
         base = stored.drop(MERGED_BY).unionByName(delta)
     else:
         done = []
         base = delta
-    merged = combine(base).withColumn(MERGED_BY, F.lit(merge_id).cast("bigint")).checkpoint()
-    write_partitioned(merged, path, [day_col])
-    return [d for d in days if d not in done]
+    merged = (combine(base.drop(SUMMARY_MONTH))
+              .withColumn(SUMMARY_MONTH, F.trunc(F.col(day_col), "MM"))
+              .withColumn(MERGED_BY, F.lit(merge_id).cast("bigint")).checkpoint())
+    write_partitioned(merged, path, [SUMMARY_MONTH])
+    return days
 
 
 def read_summary(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored summary without its merge stamps."""
-    return spark.read.schema(schema).parquet(path).drop(MERGED_BY)
+    """The stored summary without its merge stamps and month partition column."""
+    return spark.read.schema(schema).parquet(path).drop(MERGED_BY, SUMMARY_MONTH)

@@ -224,7 +224,7 @@ def ledger_handler(store: str):
             F.count(F.lit(1)).alias("expense_rows"))
         touched += upsert_days(spark, delta, f"{store}/expense_summary", "day",
                                _combine_expense_days, batch_id)
-        days = sorted(set(touched))
+        days = sorted(d for d in set(touched) if d is not None)
         if days:
             rows = _ledger_for_days(spark, store, days)
             write_partitioned(rows.checkpoint(), f"{store}/ledger", ["day"])
@@ -237,18 +237,24 @@ def _expense_schema():
                        StructField("expense_rows", LongType())])
 
 
+def _summary_for_days(spark: SparkSession, path: str, schema, day_col: str, days: list) -> DataFrame:
+    """Stored summary rows of ``days``, pruned to their month partitions."""
+    from pyspark.sql.types import DateType, StructField, StructType
+    from daybook.operators.summary import SUMMARY_MONTH, read_if_present
+    with_month = StructType(list(schema.fields) + [StructField(SUMMARY_MONTH, DateType())])
+    rows = read_if_present(spark, path, with_month)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    months = sorted({d.replace(day=1) for d in days})
+    return (rows.filter(F.col(SUMMARY_MONTH).isin(months) & F.col(day_col).isin(days))
+            .select(*schema.names))
+
+
 def _ledger_for_days(spark: SparkSession, store: str, days: list) -> DataFrame:
-    from daybook.operators.summary import read_if_present
-    sales = read_if_present(spark, f"{store}/sales_summary", _rollup_schema(spark))
-    spend = read_if_present(spark, f"{store}/expense_summary", _expense_schema())
-    if sales is None:
-        sales = spark.createDataFrame([], _rollup_schema(spark))
-    if spend is None:
-        spend = spark.createDataFrame([], _expense_schema())
-    sales = sales.filter(F.col("sale_date").isin(days)).drop("merged_by")
-    spend = spend.filter(F.col("day").isin(days)).select("day", "expenses")
+    sales = _summary_for_days(spark, f"{store}/sales_summary", _rollup_schema(spark), "sale_date", days)
+    spend = _summary_for_days(spark, f"{store}/expense_summary", _expense_schema(), "day", days)
     per_day = day_totals(sales).withColumnRenamed("sale_date", "day")
-    return ledger_rows(per_day, spend)
+    return ledger_rows(per_day, spend.select("day", "expenses"))
 
 
 def run_daily_ledger(spark: SparkSession, ticket_source: str, expense_source: str, store: str,

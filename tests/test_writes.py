@@ -69,9 +69,13 @@ def test_incremental_rollup_equals_full_and_reruns_are_noops(spark):
     for until in ends:
         rollups.merge_ticket_slice(spark, t.tickets, store, after, until)
         after = until
-    assert rollups.merge_ticket_slice(spark, t.tickets, store, None, ends[0]) == []
     schema = day_product_rollup(distinct_sales(t.tickets, ROLLUP_SALE_COLUMNS)).schema
     got = spark_rows(rollups.read_rollup_store(spark, store, schema))
+    rollups.merge_ticket_slice(spark, t.tickets, store, None, ends[0])
+    rollups.merge_ticket_slice(spark, t.tickets, store, ends[0], ends[-1])
+    again = spark_rows(rollups.read_rollup_store(spark, store, schema))
+    key = lambda r: (r["sale_date"], r["product_id"])
+    assert sorted(again, key=key) == sorted(got, key=key)
     want = duck_rows(duck_for(base), rollups.DAILY_PRODUCT_ROLLUP_SQL)
     assert_same_rows(got, want, ["sale_date", "product_id"])
 
