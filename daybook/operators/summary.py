@@ -1,4 +1,4 @@
-"""Idempotent merges into stored, day-partitioned summaries.
+"""Idempotent merges into stored summaries partitioned by month.
 
 Incremental jobs and streaming micro-batches both fold new rows into a summary
 table partitioned by month. Plain parquet has no MERGE, so a merge rewrites

@@ -209,8 +209,9 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
     decided = (candidates.join(clashes.withColumn("clash", F.lit(True)), "change_id", "left")
                .select("change_id", "holder", "key", "name_t",
                        F.col("clash").isNull().alias("ok"))).checkpoint()
-    rounds = max_rounds if max_rounds is not None else 1 + candidates.count()
-    for _ in range(rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         applied = decided.filter("ok").select("holder", F.col("name_t").alias("name"),
                                               F.col("key").alias("start"))
         clashes = _clashing(candidates, _name_intervals(initial, applied, hard))

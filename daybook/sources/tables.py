@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.sources.schemas import SCHEMAS
 
@@ -24,6 +25,51 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast ``df`` to the declared schema of table ``name``.
+
+    For sources that do not carry the schema themselves (CSV, JSON, a
+    database table): columns are matched by name, missing ones become null,
+    and text is cast with ``try_cast`` so a malformed value becomes null
+    instead of failing the job (the data-quality reports then count it).
+    """
+    have = set(df.columns)
+    cols = []
+    for field in SCHEMAS[name].fields:
+        if field.name in have:
+            source = df[field.name]
+            cols.append((source.try_cast(field.dataType) if dict(df.dtypes)[field.name] == "string"
+                         else source.cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
+    """Read an exported CSV file (with a header row) of table ``name``."""
+    return conform(spark.read.options(header="true", **options).csv(path), name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, dbtable: str, name: str,
+                    properties: dict | None = None, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from a database over JDBC, conformed to its schema.
+
+    Give ``partition_column`` (a numeric key such as sale_id) with its bounds
+    and ``num_partitions`` so the read is split into parallel range queries
+    instead of one connection pulling the whole table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 1)))
+    return conform(reader.load(), name)
+
+
 @dataclass
 class Tables:
     """Lazily opened tables of one data folder."""

@@ -1,4 +1,4 @@
-"""Streams over tickets (and expenses) kept as day-partitioned summaries.
+"""Streams over tickets (and expenses) kept as summaries partitioned by month.
 
 Each micro-batch is handled by ``foreachBatch``:
 
@@ -6,11 +6,12 @@ Each micro-batch is handled by ``foreachBatch``:
 2. sale ids merged by an earlier batch are dropped, using the log of merged
    sale ids partitioned by arrival day (copies share created_at, so a batch
    reads only the arrival days it covers); late tickets are never dropped;
-3. the batch's figures are folded into the summary, rewriting only the days it
-   touches, stamped with the batch id so a replayed batch changes nothing.
+3. the batch's figures are folded into the summary, rewriting only the months
+   it touches, stamped with the batch id so a replayed batch changes nothing.
 
-State therefore lives in tables in the shared folder, bounded per day, and a
-restart from the checkpoint neither loses nor double counts a ticket. The
+State therefore lives in tables in the shared folder (summary rows bounded by
+days x products, plus the append-only log of merged ids), and a restart from
+the checkpoint neither loses nor double counts a ticket. The
 summaries hold exactly what the batch reports need, so the final figures equal
 the same figures computed in one batch over the table.
 """
