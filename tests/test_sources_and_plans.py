@@ -51,3 +51,18 @@ def test_only_the_catalog_is_broadcast_raw(spark):
     broadcast = plan[plan.index("BroadcastExchange"):]
     assert "products.parquet" in broadcast.split("\n", 3)[-1] or "products" in broadcast
     assert "tickets.parquet" not in broadcast.split("BroadcastExchange")[1].split("\n")[1]
+
+
+def test_sales_store_removes_the_dedup_shuffle(spark):
+    from compare import assert_same_rows, spark_rows
+    from daybook.sources.store import open_sales_store, write_sales_store
+    t = Tables.load(spark, data_dir("odd"))
+    path = new_work_dir(spark, "test_store")
+    write_sales_store(t.tickets, path, 4, table="test_sales_store")
+    spark.sql("DROP TABLE test_sales_store")
+    store = open_sales_store(spark, path, 4, table="test_sales_store")
+    ledger = daily.daily_ledger(store, t.expenses)
+    plan = _plan(ledger)
+    assert "Bucketed: true" in plan
+    assert "hashpartitioning(sale_id" not in plan.replace(" ", "") and "Exchange hashpartitioning(quantity" not in plan
+    assert_same_rows(spark_rows(ledger), spark_rows(daily.daily_ledger(t.tickets, t.expenses)), ["day"])
