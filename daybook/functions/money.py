@@ -76,8 +76,3 @@ def trend_label(pct: Column | str) -> Column:
             .when(p == 0, F.lit(L.TREND_STABLE))
             .when(p > -L.TREND_STRONG_PCT, F.lit(L.TREND_MODERATE_DECLINE))
             .otherwise(F.lit(L.TREND_STRONG_DECLINE)))
-
-
-def round_half_up_long(c: Column | str) -> Column:
-    """Round a double half up to a whole number, as BIGINT."""
-    return F.round(col_(c).cast("decimal(38,10)"), 0).cast("bigint")

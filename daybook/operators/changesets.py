@@ -31,16 +31,6 @@ def parsed_fields(changes: DataFrame, text_col: str, number_col: str) -> DataFra
             .withColumn(f"{number_col}_r", round_pesos(f"{number_col}_num")))
 
 
-def first_delete(changes: DataFrame, key: str, existing: DataFrame) -> DataFrame:
-    """Per key: order of its first delete request and the row's starting state.
-
-    ``existing`` carries (key, exists, active, ...) of the snapshot.
-    """
-    deletes = changes.filter(F.col("op") == "delete").groupBy(key).agg(
-        F.min(order_key()).alias("first_delete"))
-    return deletes.join(existing, key, "left")
-
-
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
     """Name of the first rule whose condition holds, else null."""
     expr = None

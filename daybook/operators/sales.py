@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import ratio, sum_money
 
 FIGURE_COLUMNS = ("sale_date", "product_id", "quantity", "total")
 
@@ -50,13 +49,3 @@ def zero_filled(df: DataFrame) -> DataFrame:
     return (df.withColumn("transactions", F.coalesce("transactions", F.lit(0)).cast("bigint"))
               .withColumn("units", F.coalesce("units", F.lit(0)).cast("bigint"))
               .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)")))
-
-
-def avg_ticket(revenue: str = "revenue", transactions: str = "transactions") -> Column:
-    """revenue / transactions as double, 0 without transactions."""
-    return ratio(revenue, transactions).alias("avg_ticket")
-
-
-def resum(column: str) -> Column:
-    """Re-sum a partial money sum keeping DECIMAL(20,2)."""
-    return sum_money(column).alias(column)

@@ -28,9 +28,6 @@ from daybook.operators.changesets import (
     APPLIED, REJECTED, first_failure, is_before, order_key, parsed_fields,
 )
 
-OUTCOME_COLUMNS = ("change_id", "op", "status", "reason")
-
-
 def _status(reason_col: str = "reason"):
     return F.when(F.col(reason_col).isNull(), F.lit(APPLIED)).otherwise(F.lit(REJECTED))
 

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from daybook.functions.labels import MONTH_NAMES_ES
 from daybook.plans import comparison, periods, products
 
-DOCUMENT_COLUMNS = ("report", "as_of", "document")
-
-
 def one(df: DataFrame, name: str) -> DataFrame:
     """A one-row frame rendered as a JSON object section."""
     return df.select(F.lit(name).alias("part"), F.to_json(F.struct(*df.columns)).alias("json"))

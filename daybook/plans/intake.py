@@ -9,7 +9,7 @@ rounded half up to whole pesos. The catalog is a checked-size broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import labels as L

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import labels as L
-from daybook.functions.money import ratio, round_half_up_long
+from daybook.functions.money import ratio
 from daybook.functions.time import (
     check_report_period, clock_text, hour_label, month_bounds, seconds_of_day, weekday_name, weekday_number, short_date,
 )
