@@ -353,11 +353,11 @@ def daily_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the tickets slice by slice (quarterly created_at cut-offs) into a stored summary."""
+    """Merge the tickets slice by slice (half-year created_at cut-offs) into a stored summary."""
     t = Tables.load(spark, data_dir)
     store = new_work_dir(spark, "incremental_daily_rollup")
     after = None
-    for until in rollups.slice_ends(t.tickets):
+    for until in rollups.slice_ends(t.tickets, days=183):
         rollups.merge_ticket_slice(spark, t.tickets, store, after, until)
         after = until
     schema = day_product_rollup(distinct_sales(t.tickets, ROLLUP_SALE_COLUMNS)).schema
