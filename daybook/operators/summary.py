@@ -65,7 +65,12 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
     fresh = rows
     if logged is not None:
         earlier = logged.filter(_in_values(part_col, parts) & (F.col(MERGED_BY) < merge_id))
-        fresh = rows.join(earlier.select(key), key, "left_anti")
+        # Keep only logged keys that occur in this merge: the merge's own keys
+        # are the small side, so the log is scanned and filtered where it lies
+        # (a semi join that can broadcast the merge's keys) instead of being
+        # shuffled; the anti join then runs between two small frames.
+        seen = earlier.select(key).join(rows.select(key).distinct(), key, "left_semi")
+        fresh = rows.join(seen, key, "left_anti")
     fresh = fresh.checkpoint()
     entries = fresh.select(key, part_col).withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
     write_partitioned(entries, log_path, [part_col], mode="append")
