@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def catalog_side(products: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``products`` marked for broadcast when its checked row count allows it."""
-    if products.count() <= max_rows:
+def catalog_side(products: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``products`` marked for broadcast when its checked row count allows it.
+
+    ``max_rows`` defaults to the module setting ``BROADCAST_MAX_ROWS`` (read at
+    call time, so it can be lowered for a deployment).
+    """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if products.count() <= limit:
         return F.broadcast(products)
     return products
 
@@ -39,6 +44,6 @@ def catalog_preserving_join(per_product: DataFrame, products: DataFrame) -> Data
 
 
 def catalog_inner_join(per_product: DataFrame, products: DataFrame,
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       max_rows: int | None = None) -> DataFrame:
     """Figures of products present in the catalog only."""
     return per_product.join(catalog_side(products, max_rows), "product_id", "inner")
