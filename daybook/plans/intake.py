@@ -1,6 +1,6 @@
-"""Sale intake: raw sale submissions judged against the catalog.
+"""Sale intake: raw sale submissions assessed against the catalog.
 
-Every submission is judged by the same column expression in batch and in the
+Every submission is assessed by the same column expression in batch and in the
 streaming job: quantity defaults to 1; the first failing check names the
 rejection (missing_product, bad_quantity, product_not_found,
 total_over_limit); accepted sales are priced at the current catalog price and
@@ -21,7 +21,7 @@ from daybook.sources.sinks import write_partitioned
 REQUEST_COLUMNS = ("request_id", "product_id", "quantity", "requested_at", "received_at",
                    "recorded_by", "notes")
 
-JUDGED_COLUMNS = ("request_id", "product_id", "quantity", "status", "reason", "unit_price", "total",
+ASSESSED_COLUMNS = ("request_id", "product_id", "quantity", "status", "reason", "unit_price", "total",
                   "sale_date", "sale_ts")
 
 ACCEPTED = "accepted"
@@ -40,7 +40,7 @@ def first_submissions(requests: DataFrame) -> DataFrame:
     return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def judge(requests: DataFrame, products: DataFrame) -> DataFrame:
+def assess(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Status, reason, price and local sale time of each submission row."""
     catalog = catalog_side(products.select("product_id", F.col("price").alias("catalog_price"),
                                            F.col("active").alias("catalog_active")))
@@ -52,10 +52,10 @@ def judge(requests: DataFrame, products: DataFrame) -> DataFrame:
               .when(F.col("catalog_price").isNull() |
                     ~F.coalesce(F.col("catalog_active"), F.lit(False)), F.lit("product_not_found"))
               .when(priced_total > L.MAX_SALE_TOTAL, F.lit("total_over_limit")))
-    judged = rows.withColumn("reason", reason)
+    assessed = rows.withColumn("reason", reason)
     priced = F.col("reason").isNull() | (F.col("reason") == "total_over_limit")
     sale_ts = local_wall_time("requested_at")
-    return judged.select(
+    return assessed.select(
         "request_id", "product_id", qty.cast("int").alias("quantity"),
         F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
         "reason",
@@ -67,17 +67,17 @@ def judge(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def ingest_sale_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """One judged row per distinct request_id (its earliest received copy)."""
-    return judge(first_submissions(requests), products).select(*JUDGED_COLUMNS)
+    """One assessed row per distinct request_id (its earliest received copy)."""
+    return assess(first_submissions(requests), products).select(*ASSESSED_COLUMNS)
 
 
-def new_ticket_rows(judged: DataFrame, sale_id_base: int) -> DataFrame:
+def new_ticket_rows(assessed: DataFrame, sale_id_base: int) -> DataFrame:
     """Accepted submissions as ticket rows with new sale ids above ``sale_id_base``.
 
     sale_id = base + request_id is unique, needs no global numbering pass, and
     is the same on every rerun of the same batch.
     """
-    acc = judged.filter(F.col("status") == ACCEPTED)
+    acc = assessed.filter(F.col("status") == ACCEPTED)
     return acc.select(
         (F.lit(sale_id_base) + F.col("request_id")).cast("bigint").alias("sale_id"),
         "product_id", "quantity", "unit_price", "total", "sale_date", "sale_ts",
@@ -95,14 +95,14 @@ def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
     written by an earlier run are skipped, so rerunning a batch writes nothing
     twice.
     """
-    judged = judge(first_submissions(requests), products)
+    assessed = assess(first_submissions(requests), products)
     done = _written_request_ids(spark, out)
     if done is not None:
-        judged = judged.join(done, "request_id", "left_anti")
+        assessed = assessed.join(done, "request_id", "left_anti")
     base = tickets.agg(F.max("sale_id")).collect()[0][0] or 0
-    judged = judged.checkpoint()
-    write_partitioned(new_ticket_rows(judged, base), f"{out}/accepted", ["sale_date"], mode="append")
-    (judged.filter(F.col("status") == REJECTED)
+    assessed = assessed.checkpoint()
+    write_partitioned(new_ticket_rows(assessed, base), f"{out}/accepted", ["sale_date"], mode="append")
+    (assessed.filter(F.col("status") == REJECTED)
      .select("request_id", "product_id", "quantity", "reason", "unit_price", "total",
              "requested_at", "received_at", "recorded_by", "notes", "sale_date")
      .write.mode("append").parquet(f"{out}/rejected"))
@@ -125,7 +125,7 @@ def _written_request_ids(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def read_intake(spark: SparkSession, out: str) -> DataFrame:
-    """The judged rows of everything written under ``out`` (accepted and rejected)."""
+    """The assessed rows of everything written under ``out`` (accepted and rejected)."""
     acc = spark.read.parquet(f"{out}/accepted").select(
         F.col("origin_request_id").alias("request_id"), "product_id", "quantity",
         F.lit(ACCEPTED).alias("status"), F.lit(None).cast("string").alias("reason"),
@@ -139,8 +139,8 @@ def read_intake(spark: SparkSession, out: str) -> DataFrame:
 
 def rejections_by_reason(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Rejected distinct submissions per local request day and reason, with their share."""
-    judged = ingest_sale_requests(requests, products)
-    counts = judged.groupBy(F.col("sale_date").alias("request_day"), "reason").agg(
+    assessed = ingest_sale_requests(requests, products)
+    counts = assessed.groupBy(F.col("sale_date").alias("request_day"), "reason").agg(
         F.count(F.lit(1)).alias("n"))
     per_day = Window.partitionBy("request_day")
     return (counts.withColumn("day_total", F.sum("n").over(per_day))

@@ -3,7 +3,7 @@
 Deduplication, intake and outcome counts share one ``foreachBatch`` pipeline:
 each micro-batch keeps the earliest copy of every request id in the batch, drops
 request ids a previous batch already took (a log of taken ids partitioned by
-the local request day, which retries share), judges the rest against the
+the local request day, which retries share), assesses the rest against the
 static catalog snapshot and writes every output partitioned by (day, batch).
 Outputs of a batch land in their own ``merged_by=<batch>`` partitions written
 in overwrite mode, and the running counts are merged with the batch stamp, so
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.time import is_off_hours, local_wall_time
 from daybook.operators.summary import MERGED_BY, unseen_rows, upsert_days
-from daybook.plans.intake import ACCEPTED, JUDGED_COLUMNS, REQUEST_COLUMNS, first_submissions, judge
+from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, assess, first_submissions
 from daybook.sources.sinks import write_partitioned
 from daybook.streaming.sources import read_stream, run_available
 
-OUTPUTS = ("requests", "judged", "outcomes")
+OUTPUTS = ("requests", "assessed", "outcomes")
 
 
 def _request_day(df: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _combine_outcomes(rows: DataFrame) -> DataFrame:
 
 
 def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
-    """foreachBatch handler: first copies only, judged, written once per request id."""
+    """foreachBatch handler: first copies only, assessed, written once per request id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = _request_day(first_submissions(batch))
@@ -49,16 +49,16 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
         if "requests" in outputs:
             write_partitioned(stamped.select(*REQUEST_COLUMNS, "request_day", MERGED_BY),
                               f"{store}/requests", ["request_day", MERGED_BY])
-        if "judged" in outputs or "outcomes" in outputs:
-            judged = judge(fresh, products).withColumn(
+        if "assessed" in outputs or "outcomes" in outputs:
+            assessed = assess(fresh, products).withColumn(
                 "request_day", F.to_date(local_wall_time("requested_at"))).checkpoint()
-            if "judged" in outputs:
+            if "assessed" in outputs:
                 for status, path in ((ACCEPTED, "accepted"), ("rejected", "rejected")):
-                    part = judged.filter(F.col("status") == status).select(
-                        *JUDGED_COLUMNS, "request_day").withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
+                    part = assessed.filter(F.col("status") == status).select(
+                        *ASSESSED_COLUMNS, "request_day").withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
                     write_partitioned(part, f"{store}/{path}", ["request_day", MERGED_BY])
             if "outcomes" in outputs:
-                delta = judged.groupBy(
+                delta = assessed.groupBy(
                     "request_day", F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias("outcome")
                 ).agg(F.count(F.lit(1)).alias("requests"))
                 upsert_days(spark, delta, f"{store}/outcomes", "request_day", _combine_outcomes,
@@ -80,12 +80,12 @@ def read_requests(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/requests").select(*REQUEST_COLUMNS)
 
 
-def read_judged(spark: SparkSession, store: str) -> DataFrame:
+def read_assessed(spark: SparkSession, store: str) -> DataFrame:
     """Accepted and rejected submissions written by the intake stream."""
     parts = []
     for side in ("accepted", "rejected"):
         try:
-            parts.append(spark.read.parquet(f"{store}/{side}").select(*JUDGED_COLUMNS))
+            parts.append(spark.read.parquet(f"{store}/{side}").select(*ASSESSED_COLUMNS))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise

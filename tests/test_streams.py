@@ -98,9 +98,9 @@ def test_intake_stream_catches_late_retries_and_restarts(spark):
     rs.run_intake(spark, landing, p, f"{work}/store", f"{work}/ckpt", max_files_per_trigger=1)
     _land(frames(spark, requests=third)[3], landing)
     rs.run_intake(spark, landing, p, f"{work}/store", f"{work}/ckpt", max_files_per_trigger=1)
-    judged = spark_rows(rs.read_judged(spark, f"{work}/store"))
+    assessed = spark_rows(rs.read_assessed(spark, f"{work}/store"))
     want = spark_rows(intake.ingest_sale_requests(frames(spark, requests=first + second + third)[3], p))
-    assert_same_rows(judged, want, ["request_id"])
+    assert_same_rows(assessed, want, ["request_id"])
     dedup = spark_rows(rs.read_requests(spark, f"{work}/store"))
     assert sorted(r["request_id"] for r in dedup) == [1, 2, 3, 4, 5]
     first_seen = {r["request_id"]: r["received_at"] for r in dedup}[1]
