@@ -2,8 +2,9 @@
 
 ``data_dir`` holds the shop's tables as ``<name>.parquet``. Parameters that the
 reports take (the report date, a day, a month) default to the latest business
-day found in the tickets, i.e. "today" for a shop whose data ends there; call
-the functions in ``daybook.plans`` directly to pass other values.
+day found in the tickets, i.e. "today" for a shop whose data ends there,
+resolved once per session and folder; call the functions in ``daybook.plans``
+directly to pass other values.
 
 Jobs that write tables (clean loads, change sets, published ledgers, streams)
 write under a new folder inside the session's shared checkpoint folder and
@@ -29,16 +30,31 @@ from daybook.sources.schemas import EXPENSES, TICKETS
 
 
 def latest_business_day(tables: Tables) -> dt.date:
-    """The latest sale_date in the tickets (a footer-only aggregate on parquet)."""
+    """The latest sale_date in the tickets."""
     row = tables.tickets.agg(F.max("sale_date").alias("d")).collect()[0]
     if row["d"] is None:
         raise ValueError("tickets hold no sales; pass an explicit report date")
     return row["d"]
 
 
+_REPORT_DATES: dict[tuple[str, str], dt.date] = {}
+
+
+def report_date(spark: SparkSession, data_dir: str) -> dt.date:
+    """Default report date of a data folder: its latest business day.
+
+    Resolved once per Spark application and folder, so every report of a
+    session runs "as of" the same day; pass a date to the plan functions to
+    report on another one.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _REPORT_DATES:
+        _REPORT_DATES[key] = latest_business_day(Tables.load(spark, data_dir))
+    return _REPORT_DATES[key]
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, dt.date]:
-    tables = Tables.load(spark, data_dir)
-    return tables, latest_business_day(tables)
+    return Tables.load(spark, data_dir), report_date(spark, data_dir)
 
 
 # ---------------------------------------------------------------- day level
