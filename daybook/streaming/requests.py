@@ -4,7 +4,7 @@ Deduplication, intake and outcome counts share one ``foreachBatch`` pipeline:
 each micro-batch keeps the earliest copy of every request id in the batch, drops
 request ids a previous batch already took (a log of taken ids partitioned by
 the local request day, which retries share), assesses the rest against the
-static catalog snapshot and writes every output partitioned by (day, batch).
+static catalog snapshot and writes every output partitioned by (month, batch).
 Outputs of a batch land in their own ``merged_by=<batch>`` partitions written
 in overwrite mode, and the running counts are merged with the batch stamp, so
 a batch replayed after a restart rewrites the same files and repeats nothing.
@@ -45,18 +45,21 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
         spark = batch.sparkSession
         first = _request_day(first_submissions(batch))
         fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "request_day", batch_id)
-        stamped = fresh.withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
+        stamped = (fresh.withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
+                   .withColumn("request_month", F.trunc("request_day", "MM")))
         if "requests" in outputs:
-            write_partitioned(stamped.select(*REQUEST_COLUMNS, "request_day", MERGED_BY),
-                              f"{store}/requests", ["request_day", MERGED_BY])
+            write_partitioned(stamped.select(*REQUEST_COLUMNS, "request_day", "request_month", MERGED_BY),
+                              f"{store}/requests", ["request_month", MERGED_BY])
         if "assessed" in outputs or "outcomes" in outputs:
             assessed = assess(fresh, products).withColumn(
                 "request_day", F.to_date(local_wall_time("requested_at"))).checkpoint()
             if "assessed" in outputs:
                 for status, path in ((ACCEPTED, "accepted"), ("rejected", "rejected")):
-                    part = assessed.filter(F.col("status") == status).select(
-                        *ASSESSED_COLUMNS, "request_day").withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
-                    write_partitioned(part, f"{store}/{path}", ["request_day", MERGED_BY])
+                    part = (assessed.filter(F.col("status") == status)
+                            .select(*ASSESSED_COLUMNS, "request_day")
+                            .withColumn("request_month", F.trunc("request_day", "MM"))
+                            .withColumn(MERGED_BY, F.lit(batch_id).cast("bigint")))
+                    write_partitioned(part, f"{store}/{path}", ["request_month", MERGED_BY])
             if "outcomes" in outputs:
                 delta = assessed.groupBy(
                     "request_day", F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias("outcome")

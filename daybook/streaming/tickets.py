@@ -207,7 +207,13 @@ def _combine_expense_days(rows: DataFrame) -> DataFrame:
 
 
 def ledger_handler(store: str):
-    """foreachBatch handler keeping ticket and expense summaries and the ledger table."""
+    """foreachBatch handler keeping ticket and expense summaries and the ledger table.
+
+    The ledger table holds one row per day, partitioned by month: a batch
+    recomputes the rows of every month it touched from the two summaries and
+    replaces those month partitions, so days updated by late rows are current
+    and a replayed batch writes the same rows again.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = []
@@ -225,10 +231,11 @@ def ledger_handler(store: str):
             F.count(F.lit(1)).alias("expense_rows"))
         touched += upsert_days(spark, delta, f"{store}/expense_summary", "day",
                                _combine_expense_days, batch_id)
-        days = sorted(d for d in set(touched) if d is not None)
-        if days:
-            rows = _ledger_for_days(spark, store, days)
-            write_partitioned(rows.checkpoint(), f"{store}/ledger", ["day"])
+        months = sorted({d.replace(day=1) for d in touched if d is not None})
+        if months:
+            rows = _ledger_for_months(spark, store, months).withColumn(
+                "ledger_month", F.trunc("day", "MM"))
+            write_partitioned(rows.checkpoint(), f"{store}/ledger", ["ledger_month"])
     return handle
 
 
@@ -238,22 +245,21 @@ def _expense_schema():
                        StructField("expense_rows", LongType())])
 
 
-def _summary_for_days(spark: SparkSession, path: str, schema, day_col: str, days: list) -> DataFrame:
-    """Stored summary rows of ``days``, pruned to their month partitions."""
+def _summary_for_months(spark: SparkSession, path: str, schema, months: list) -> DataFrame:
+    """Stored summary rows of the given months (partition pruned)."""
     from pyspark.sql.types import DateType, StructField, StructType
     from daybook.operators.summary import SUMMARY_MONTH, read_if_present
     with_month = StructType(list(schema.fields) + [StructField(SUMMARY_MONTH, DateType())])
     rows = read_if_present(spark, path, with_month)
     if rows is None:
         return spark.createDataFrame([], schema)
-    months = sorted({d.replace(day=1) for d in days})
-    return (rows.filter(F.col(SUMMARY_MONTH).isin(months) & F.col(day_col).isin(days))
-            .select(*schema.names))
+    return rows.filter(F.col(SUMMARY_MONTH).isin(months)).select(*schema.names)
 
 
-def _ledger_for_days(spark: SparkSession, store: str, days: list) -> DataFrame:
-    sales = _summary_for_days(spark, f"{store}/sales_summary", _rollup_schema(spark), "sale_date", days)
-    spend = _summary_for_days(spark, f"{store}/expense_summary", _expense_schema(), "day", days)
+def _ledger_for_months(spark: SparkSession, store: str, months: list) -> DataFrame:
+    """Ledger rows of every day of ``months`` from the two stored summaries."""
+    sales = _summary_for_months(spark, f"{store}/sales_summary", _rollup_schema(spark), months)
+    spend = _summary_for_months(spark, f"{store}/expense_summary", _expense_schema(), months)
     per_day = day_totals(sales).withColumnRenamed("sale_date", "day")
     return ledger_rows(per_day, spend.select("day", "expenses"))
 
