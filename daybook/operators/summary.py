@@ -51,28 +51,42 @@ def touched_values(df: DataFrame, column: str) -> list:
 
 
 def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
-                part_col: str, merge_id: int) -> DataFrame:
+                part_col: str, merge_id: int, time_col: str | None = None) -> DataFrame:
     """Rows whose ``key`` no earlier merge has logged; logs them as merged by ``merge_id``.
 
+    With ``time_col`` (a value every copy of a row shares, such as its arrival
+    instant) the log is also read only within the [min, max] of this merge's
+    values: log files are written sorted by it, so parquet statistics skip
+    everything outside the merge's time span and the lookup stays the size of
+    the merge, not of the day.
+
     The returned frame is checkpointed, so it is the same frame whether or not
     this merge's own log rows were already written by an earlier attempt.
     """
     parts = touched_values(rows, part_col)
     if not parts:
         return rows
-    log_schema = rows.select(key, part_col).withColumn(MERGED_BY, F.lit(0).cast("bigint")).schema
+    cols = [key, part_col] + ([time_col] if time_col else [])
+    log_schema = rows.select(*cols).withColumn(MERGED_BY, F.lit(0).cast("bigint")).schema
     logged = read_if_present(spark, log_path, log_schema)
     fresh = rows
     if logged is not None:
         earlier = logged.filter(_in_values(part_col, parts) & (F.col(MERGED_BY) < merge_id))
+        if time_col:
+            lo, hi, nulls = rows.agg(F.min(time_col), F.max(time_col),
+                                     F.count_if(F.col(time_col).isNull())).first()
+            span = F.col(time_col).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+            earlier = earlier.filter(span | F.col(time_col).isNull() if nulls else span)
         # Keep only logged keys that occur in this merge: the merge's own keys
-        # are the small side, so the log is scanned and filtered where it lies
-        # (a semi join that can broadcast the merge's keys) instead of being
-        # shuffled; the anti join then runs between two small frames.
+        # are the small side, so the log is filtered where it lies (a semi join
+        # that can broadcast the merge's keys) instead of being shuffled; the
+        # anti join then runs between two small frames.
         seen = earlier.select(key).join(rows.select(key).distinct(), key, "left_semi")
         fresh = rows.join(seen, key, "left_anti")
     fresh = fresh.checkpoint()
-    entries = fresh.select(key, part_col).withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
+    entries = fresh.select(*cols).withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
+    if time_col:
+        entries = entries.sortWithinPartitions(time_col)
     write_partitioned(entries, log_path, [part_col], mode="append")
     return fresh
 

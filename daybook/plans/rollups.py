@@ -57,11 +57,12 @@ def merge_ticket_slice(spark: SparkSession, tickets: DataFrame, store: str,
     cond = created <= F.lit(until)
     cond = (cond | created.isNull()) if after is None else (cond & (created > F.lit(after)))
     rows = (tickets.filter(cond)
-            .select("sale_id", *ROLLUP_SALE_COLUMNS, F.to_date(created).alias("arrival_day"))
+            .select("sale_id", *ROLLUP_SALE_COLUMNS, "created_at", F.to_date(created).alias("arrival_day"))
             .distinct())
     merge_id = _stamp(until)
-    fresh = unseen_rows(spark, rows, f"{store}/merged_sales", "sale_id", "arrival_day", merge_id)
-    delta = day_product_rollup(fresh.drop("arrival_day"))
+    fresh = unseen_rows(spark, rows, f"{store}/merged_sales", "sale_id", "arrival_day", merge_id,
+                        time_col="created_at")
+    delta = day_product_rollup(fresh.drop("arrival_day", "created_at"))
     return upsert_days(spark, delta, f"{store}/summary", "sale_date", combine_rollup, merge_id)
 
 

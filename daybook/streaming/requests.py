@@ -44,7 +44,8 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = _request_day(first_submissions(batch))
-        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "request_day", batch_id)
+        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "request_day", batch_id,
+                            time_col="requested_at")
         stamped = (fresh.withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
                    .withColumn("request_month", F.trunc("request_day", "MM")))
         if "requests" in outputs:

@@ -35,11 +35,12 @@ DAILY_STATS_COLUMNS = ("sale_date", "transactions", "units", "revenue", "min_tot
 
 
 def _fresh_sales(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
-    rows = (batch.select("sale_id", *SALE_COLUMNS, F.to_date("created_at").alias("arrival_day"))
+    rows = (batch.select("sale_id", *SALE_COLUMNS, "created_at",
+                         F.to_date("created_at").alias("arrival_day"))
             .distinct())
     fresh = unseen_rows(batch.sparkSession, rows, f"{store}/merged_sales", "sale_id",
-                        "arrival_day", batch_id)
-    return fresh.drop("arrival_day")
+                        "arrival_day", batch_id, time_col="created_at")
+    return fresh.drop("arrival_day", "created_at")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str):
@@ -223,9 +224,9 @@ def ledger_handler(store: str):
                                "sale_date", combine_rollup, batch_id)
         spend = (batch.filter(F.col("kind") == "e")
                  .select("expense_id", F.col("sale_date").alias("day"), "amount", "active",
-                         F.to_date("created_at").alias("arrival_day")).distinct())
+                         "created_at", F.to_date("created_at").alias("arrival_day")).distinct())
         spend = unseen_rows(spark, spend, f"{store}/merged_expenses", "expense_id", "arrival_day",
-                            batch_id)
+                            batch_id, time_col="created_at")
         delta = spend.groupBy("day").agg(
             sum_money(F.when(F.col("active") == F.lit(True), F.col("amount"))).alias("expenses"),
             F.count(F.lit(1)).alias("expense_rows"))
