@@ -28,9 +28,7 @@ MERGED_BY = "merged_by"
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The parquet table at ``path`` read with ``schema``, or None if nothing is there yet."""
     try:
-        frame = spark.read.schema(schema).parquet(path)
-        frame.limit(0).collect()
-        return frame
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

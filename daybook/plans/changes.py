@@ -200,7 +200,7 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
     hard = (base.filter(F.col("pre_reason").isNull() & (F.col("op") == "delete") &
                         (F.col("delete_kind") == "hard"))
             .select("holder", F.col("key").alias("hard_key")))
-    none_applied = candidates.limit(0).select("holder", F.col("name_t").alias("name"),
+    none_applied = candidates.filter(F.lit(False)).select("holder", F.col("name_t").alias("name"),
                                               F.col("key").alias("start"))
     clashes = _clashing(candidates, _name_intervals(initial, none_applied, hard))
     decided = (candidates.join(clashes.withColumn("clash", F.lit(True)), "change_id", "left")

@@ -28,7 +28,7 @@ def test_reports_without_any_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         ranking = products.product_ranking(t.tickets, t.products, AS_OF)
-        report = daily.daily_product_report(t.tickets, t.products.limit(10_000), AS_OF)
+        report = daily.daily_product_report(t.tickets, t.products, AS_OF)
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         assert_same_rows(spark_rows(ranking), expected["ranking"], ["product_id"])
