@@ -120,3 +120,22 @@ def test_off_hours_alerts_count_exact_replays_once(spark):
     rs.run_off_hours_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/ckpt")
     got = spark.read.parquet(f"{work}/alerts").collect()
     assert len(got) == 2 and {r["received_hour"] for r in got} == {15, 16}
+
+
+def test_replayed_intake_batch_repeats_nothing(spark):
+    work = new_work_dir(spark, "test_intake_replay")
+    at = dt.datetime(2024, 3, 4, 13, 0, tzinfo=UTC)
+    p = frames(spark, products=[product(1, "A", price=6000)])[0]
+    first = frames(spark, requests=[request(1, 1, 2, at), request(2, 9, 1, at)])[3]
+    second = frames(spark, requests=[request(1, 1, 2, at, at + dt.timedelta(days=1)),
+                                     request(3, 1, 1, at + dt.timedelta(hours=2))])[3]
+    handle = rs.intake_handler(f"{work}/store", p)
+    handle(first, 0)
+    handle(second, 1)
+    before = sorted(spark_rows(rs.read_assessed(spark, f"{work}/store")), key=lambda r: r["request_id"])
+    counts = sorted(spark_rows(rs.read_outcomes(spark, f"{work}/store")), key=lambda r: r["outcome"])
+    handle(second, 1)
+    after = sorted(spark_rows(rs.read_assessed(spark, f"{work}/store")), key=lambda r: r["request_id"])
+    assert after == before and [r["request_id"] for r in after] == [1, 2, 3]
+    assert sorted(spark_rows(rs.read_outcomes(spark, f"{work}/store")), key=lambda r: r["outcome"]) == counts
+    assert spark.read.parquet(f"{work}/store/requests").count() == 3
