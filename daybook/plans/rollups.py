@@ -22,7 +22,8 @@ from daybook.operators.rollup import (
 )
 from daybook.operators.sales import distinct_sales
 from daybook.operators.summary import read_if_present, read_summary, unseen_rows, upsert_days
-from daybook.plans.daily import LEDGER_COLUMNS, daily_ledger
+from daybook.operators.rollup import day_totals
+from daybook.plans.daily import LEDGER_COLUMNS, daily_ledger, expenses_per_day, ledger_rows
 from daybook.sources.sinks import write_partitioned
 
 
@@ -84,14 +85,26 @@ def slice_ends(tickets: DataFrame, days: int = 91) -> list[dt.datetime]:
     return ends
 
 
-def publish_daily_ledger(spark: SparkSession, tickets: DataFrame, expenses: DataFrame,
-                         path: str) -> list:
+def sales_per_day_from_store(spark: SparkSession, store: str, schema) -> DataFrame:
+    """Per-day ticket figures from a stored day x product summary (no ticket scan)."""
+    rows = read_summary(spark, f"{store}/summary", schema)
+    return day_totals(rows).withColumnRenamed("sale_date", "day")
+
+
+def publish_daily_ledger(spark: SparkSession, tickets: DataFrame | None, expenses: DataFrame,
+                         path: str, per_day_sales: DataFrame | None = None) -> list:
     """Write the ledger partitioned by day, replacing only days whose rows changed.
 
+    Per-day sales come from ``tickets`` or, when given, from ``per_day_sales``
+    (e.g. ``sales_per_day_from_store`` over the summary that
+    ``merge_ticket_slice`` keeps current, so publishing never rescans tickets).
     The new ledger is compared row by row (null-safe) with what is published;
     a rerun with unchanged inputs writes nothing. Returns the days written.
     """
-    ledger = daily_ledger(tickets, expenses)
+    if per_day_sales is None:
+        ledger = daily_ledger(tickets, expenses)
+    else:
+        ledger = ledger_rows(per_day_sales, expenses_per_day(expenses))
     schema = ledger.schema
     published = read_if_present(spark, path, schema)
     if published is None:

@@ -92,3 +92,20 @@ def test_published_ledger_rewrites_only_changed_days(spark):
         "sale_id + 100000000 AS sale_id", "product_id", "quantity", "unit_price", "total", "sale_date",
         "sale_ts", "created_at", "recorded_by", "notes")
     assert rollups.publish_daily_ledger(spark, t.tickets.unionByName(extra), t.expenses, out) == [day]
+
+
+def test_ledger_published_from_the_maintained_summary(spark):
+    base = data_dir("odd")
+    t = Tables.load(spark, base)
+    store = new_work_dir(spark, "test_publish_store")
+    after = None
+    for until in rollups.slice_ends(t.tickets, days=365):
+        rollups.merge_ticket_slice(spark, t.tickets, store, after, until)
+        after = until
+    schema = day_product_rollup(distinct_sales(t.tickets, ROLLUP_SALE_COLUMNS)).schema
+    out = new_work_dir(spark, "test_publish_from_store")
+    per_day = rollups.sales_per_day_from_store(spark, store, schema)
+    rollups.publish_daily_ledger(spark, None, t.expenses, out, per_day_sales=per_day)
+    got = spark_rows(spark.read.parquet(out).select(*daily.LEDGER_COLUMNS))
+    want = duck_rows(duck_for(base), daily.DAILY_LEDGER_SQL)
+    assert_same_rows(got, want, ["day"])
