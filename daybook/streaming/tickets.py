@@ -180,10 +180,6 @@ def hourly_from_windows(windows: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- the ledger
 
-LEDGER_SOURCE_COLUMNS = ("kind", "sale_id", "product_id", "quantity", "unit_price", "total",
-                         "sale_date", "sale_ts", "expense_id", "amount", "active", "created_at")
-
-
 def _as_ledger_input(tickets: DataFrame, expenses: DataFrame) -> DataFrame:
     """Tickets and expenses in one stream shape, tagged by ``kind``."""
     t = tickets.select(
