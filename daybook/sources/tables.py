@@ -46,8 +46,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
-    """Read an exported CSV file (with a header row) of table ``name``."""
-    return conform(spark.read.options(header="true", **options).csv(path), name)
+    """Read an exported CSV file (with a header row) of table ``name``.
+
+    Text is kept as stored: leading and trailing spaces are part of a value
+    (category and name variants differ only by them).
+    """
+    settings = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", **options}
+    return conform(spark.read.options(**settings).csv(path), name)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, dbtable: str, name: str,
@@ -72,19 +78,30 @@ def read_jdbc_table(spark: SparkSession, url: str, dbtable: str, name: str,
 
 @dataclass
 class Tables:
-    """Lazily opened tables of one data folder."""
+    """Lazily opened tables of one data folder.
+
+    ``format`` is 'parquet' (``<name>.parquet``, the default) or 'csv'
+    (``<name>.csv`` exports with a header row, conformed to the declared
+    schemas).
+    """
 
     spark: SparkSession
     base: str
+    format: str = "parquet"
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str) -> "Tables":
-        return cls(spark, base)
+    def load(cls, spark: SparkSession, base: str, format: str = "parquet") -> "Tables":
+        if format not in ("parquet", "csv"):
+            raise ValueError(f"format must be 'parquet' or 'csv', got {format!r}")
+        return cls(spark, base, format)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            if self.format == "csv":
+                self._cache[name] = read_csv_table(self.spark, f"{self.base.rstrip('/')}/{name}.csv", name)
+            else:
+                self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
 
     @property

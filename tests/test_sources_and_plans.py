@@ -66,3 +66,18 @@ def test_sales_store_removes_the_dedup_shuffle(spark):
     assert "Bucketed: true" in plan
     assert "hashpartitioning(sale_id" not in plan.replace(" ", "") and "Exchange hashpartitioning(quantity" not in plan
     assert_same_rows(spark_rows(ledger), spark_rows(daily.daily_ledger(t.tickets, t.expenses)), ["day"])
+
+
+def test_reports_over_csv_exports(spark):
+    from compare import assert_same_rows, spark_rows
+    t = Tables.load(spark, data_dir("sf0.01"))
+    base = new_work_dir(spark, "test_csv_tables")
+    for name in ("products", "tickets"):
+        (getattr(t, name).write.option("header", "true")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{base}/{name}.csv"))
+    csv = Tables.load(spark, base, format="csv")
+    d = dt.date(2024, 12, 30)
+    assert_same_rows(spark_rows(products.product_ranking(csv.tickets, csv.products, d)),
+                     spark_rows(products.product_ranking(t.tickets, t.products, d)), ["product_id"])
