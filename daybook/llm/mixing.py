@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.ordering import random_key, running_total, slice_bits, slice_of
-from daybook.llm.staging import ROW, packed, restored, staged, unpacked
+from daybook.llm.staging import packed, restored, staged, unpacked
 
 SOURCE = ["_no_source", "_source"]
 
@@ -100,4 +100,4 @@ def _mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: whole texts, each repeated as often as it is taken."""
     copies = F.array_repeat(F.lit(True), F.col("_copies").cast("int"))
-    return restored(_mixed(docs, **options).select(ROW, F.explode(copies)), docs.columns)
+    return restored(_mixed(docs, **options).withColumn("_copy", F.explode(copies)), docs.columns)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.staging import ROW, packed, restored, unpacked
+from daybook.llm.staging import packed, restored, unpacked
 
 MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_lines": "long",
             "n_dup_lines": "long", "n_repeat_words": "long", "n_alpha_words": "long"}
@@ -76,7 +76,7 @@ def _judged(docs: DataFrame, text: str) -> DataFrame:
     rows = packed(docs, _m=measures(F.coalesce(F.col(text), F.lit(""))))
     bits = [F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in enumerate(RULES.values())]
     failed = reduce(Column.bitwiseOR, bits).cast("long")
-    return rows.select(ROW, "_m.*").withColumn("failed", failed)
+    return rows.select("*", "_m.*").withColumn("failed", failed)
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:

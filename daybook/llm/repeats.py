@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.staging import ROW, packed, staged
+from daybook.llm.staging import ROW, packed, restored, staged
 
 #: Stands for a null id, so that documents without one come last.
 LAST_ID = (1 << 63) - 1
@@ -63,6 +63,6 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, text: str = "text",
                      F.col("text_key").alias("_text_key"), F.col("repeats").alias("_repeats"))
              .dropDuplicates(key))
     rows = packed(docs, _id=F.coalesce(F.col(doc_id), F.lit(LAST_ID)), _text_key=F.xxhash64(text))
-    kept = shortened(F.col(ROW)[text], F.col("_repeats"))
-    return rows.join(found, key, "left").select(
-        *[(kept if c == text else F.col(ROW)[c]).alias(c) for c in docs.columns])
+    at = f"{ROW}{docs.columns.index(text)}"
+    return restored(rows.join(found, key, "left").withColumn(at, shortened(at, "_repeats")),
+                    docs.columns)

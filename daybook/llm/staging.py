@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.session import new_work_dir
 
-#: The row as it came in, packed so that its columns cannot clash with an operator's own.
-ROW = "_row"
+#: Input columns go by this and their number while an operator works, so that they cannot clash
+#: with its own.
+ROW = "_row_"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -25,21 +26,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
-    """The rows of ``df`` in one struct column, beside the given columns."""
-    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(ROW),
+    """The columns of ``df`` by number, beside the given columns."""
+    return df.select(*[df[f"`{c}`"].alias(f"{ROW}{i}") for i, c in enumerate(df.columns)],
                      *[column.alias(name) for name, column in columns.items()])
 
 
 def restored(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The packed ``columns`` again and nothing else."""
-    return df.select(*[F.col(ROW)[c].alias(c) for c in columns])
+    """The packed ``columns`` by name again and nothing else."""
+    return unpacked(df, columns)
 
 
 def unpacked(df: DataFrame, columns: list[str], **outputs: Column) -> DataFrame:
-    """The packed ``columns`` again, followed by ``outputs``.
+    """The packed ``columns`` by name again, followed by ``outputs``.
 
     An input column with the name of an output gives way to the output.
     """
     taken = {name.lower() for name in outputs}
-    return df.select(*[F.col(ROW)[c].alias(c) for c in columns if c.lower() not in taken],
+    return df.select(*[F.col(f"{ROW}{i}").alias(c) for i, c in enumerate(columns)
+                       if c.lower() not in taken],
                      *[column.alias(name) for name, column in outputs.items()])
