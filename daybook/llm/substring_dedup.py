@@ -8,11 +8,11 @@ changes only the chunks it touches. Chunks are compared by digest.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ GEAR = np.random.default_rng(1).integers(0, 1 << 16, 256, dtype=np.uint16)
 CHUNK_WORDS = 4
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-CHUNKS = "array<struct<digest:binary,start:int,end:int,before:int,after:int,again:boolean>>"
+CHUNKS = "digests array<long>, ends array<int>, words array<int>, again array<boolean>"
 RUNS = "array<struct<start:int,end:int,size:int>>"
 
 
@@ -42,28 +42,26 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def chunks(text: str) -> list[dict]:
-    """The chunks of a text: digest, place in characters, words before its start and end.
+def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks of a text, one after the other.
 
-    ``again`` marks a chunk that the text had before.
+    For each its 64-bit digest, the characters and the words up to its end, and
+    whether the text had the same chunk before.
     """
     encoded = text.encode()
     data = np.frombuffer(encoded, np.uint8)
-    if not len(data):
-        return []
     space = WHITE_SPACE[data]
     word_ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     cuts = word_ends[gear_hash(data)[word_ends] >> 8 < 256 // CHUNK_WORDS] + 1
-    edges = np.unique(np.concatenate([[0], cuts, [len(data)]]))
-    places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[edges].tolist()
-    words = np.concatenate([[0], np.cumsum(~space & np.concatenate([[True], space[:-1]]))])[edges].tolist()
-    edges, found, seen = edges.tolist(), [], set()
-    for i in range(len(edges) - 1):
-        digest = hashlib.blake2b(encoded[edges[i]:edges[i + 1]].strip(), digest_size=16).digest()
-        found.append({"digest": digest, "start": places[i], "end": places[i + 1],
-                      "before": words[i], "after": words[i + 1], "again": digest in seen})
-        seen.add(digest)
-    return found
+    ends = np.unique(np.append(cuts, len(data)))[0 if len(data) else 1:]
+    starts = np.append(0, ends)[:-1]
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(encoded[a:b].strip())
+                           for a, b in zip(starts.tolist(), ends.tolist())), np.uint64).view(np.int64)
+    again = np.ones(len(digests), bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+    words = np.cumsum(~space & np.append(True, space)[:-1], dtype=np.int32)
+    return digests, characters[ends - 1], words[ends - 1], again
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text",
@@ -73,38 +71,43 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text"
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_words``,
     ``n_repeated`` (words in the passages) and ``repeats`` (start and end in
     characters, and size in words). Chunks in a row count as one passage; passages
-    under ``least_words`` are left alone, since short phrases recur by chance. The
-    first copy of a passage always stays. Null and empty texts have none. Rows with
-    the same id are one document and do not repeat each other; documents without an
-    id come last and are one as well.
+    under ``least_words`` are left alone, since short phrases recur by chance and
+    so, very rarely, does the digest of one chunk. The first copy of a passage
+    always stays. Null and empty texts have none. Rows with the same id are one
+    document and do not repeat each other; documents without an id come last and
+    are one as well.
     """
-    @F.pandas_udf(CHUNKS)
-    def chunked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def chunked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield batch.map(chunks)
+            yield pd.DataFrame([chunks(value) for value in batch],
+                               columns=["digests", "ends", "words", "again"])
 
-    @F.pandas_udf(RUNS)
-    def runs(pieces: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in pieces:
-            yield batch.map(lambda found: joined(
-                ((p["start"], p["end"], p["before"], p["after"]) for p in found), least_words))
+    def runs(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for batch in columns:
+            yield pd.Series([_runs(*row, least_words) for row in zip(*batch)], dtype=object)
 
+    cut_up = F.pandas_udf(chunked, CHUNKS)(F.coalesce(F.col(text), F.lit("")))
     rows = staged(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
         F.coalesce(F.col(doc_id), F.lit(LAST_ID)).alias("id"), F.xxhash64(text).alias("text_key"),
-        chunked(F.coalesce(F.col(text), F.lit(""))).alias("chunks")), "substrings")
-    pieces = rows.select("row", "id", F.inline("chunks"))
-    place = F.struct("start", "end", "before", "after")
+        cut_up.alias("chunks")).select("row", "doc_id", "id", "text_key", "chunks.*"), "substrings")
+    pieces = rows.select("row", "id", F.posexplode("digests").alias("at", "digest"))
     later = (pieces.join(shared_keys(pieces, "digest"), "digest").filter("id > first_id")
-             .groupBy("row").agg(F.collect_list(place).alias("later")))
-    inside = F.transform(F.filter("chunks", lambda c: c["again"]), lambda c: F.struct(
-        *[c[name].alias(name) for name in ("start", "end", "before", "after")]))
-    every = F.concat(inside, F.coalesce("later", F.array().cast(
-        "array<struct<start:int,end:int,before:int,after:int>>")))
-    repeats = F.col("repeats")
+             .groupBy("row").agg(F.collect_list("at").alias("later")))
+    repeats = F.pandas_udf(runs, RUNS)("ends", "words", "again", "later")
     return (rows.join(staged(later, "substrings"), "row", "left")
             .select("doc_id", "text_key",
-                    F.coalesce(F.try_element_at("chunks", F.lit(-1))["after"], F.lit(0)).alias("n_words"),
-                    runs(every).alias("repeats"))
+                    F.coalesce(F.try_element_at("words", F.lit(-1)), F.lit(0)).alias("n_words"),
+                    repeats.alias("repeats"))
             .select("doc_id", "text_key", "n_words", F.aggregate(
-                repeats, F.lit(0), lambda n, r: n + r["size"]).alias("n_repeated"), "repeats"))
+                "repeats", F.lit(0), lambda n, r: n + r["size"]).alias("n_repeated"), "repeats"))
+
+
+def _runs(ends: np.ndarray, words: np.ndarray, again: np.ndarray, later: np.ndarray | None,
+          least: int) -> list[dict]:
+    """Runs of chunks that were there before, in this text or another."""
+    repeated = np.array(again, bool)
+    if later is not None:
+        repeated[later] = True
+    return joined(((int(ends[i - 1]) if i else 0, int(ends[i]), int(words[i - 1]) if i else 0, int(words[i]))
+                   for i in np.flatnonzero(repeated)), least)

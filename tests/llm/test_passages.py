@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from daybook.llm.decontamination import clean_documents, find_passages
@@ -61,12 +62,12 @@ def test_odd_documents_and_empty_benchmark(spark):
 
 def test_chunks_cover_the_text_and_resist_insertions():
     text = prose(7, 2000)
-    found = chunks(text)
-    assert "".join(text[c["start"]:c["end"]] for c in found) == text
-    assert found[-1]["after"] == 2000
-    shifted = {c["digest"] for c in chunks("Ünexpected words " + text[:5000] + " more " + text[5000:])}
-    assert sum(c["digest"] not in shifted for c in found) <= 6
-    assert chunks("") == [] and len(chunks("x" * 100_000)) == 1
+    digests, ends, counted, _ = chunks(text)
+    assert np.all(np.diff(ends) > 0) and ends[-1] == len(text) and counted[-1] == 2000
+    assert counted.tolist() == [len(text[:end].split()) for end in ends]
+    shifted = set(chunks("Ünexpected words " + text[:5000] + " more " + text[5000:])[0].tolist())
+    assert sum(digest not in shifted for digest in digests.tolist()) <= 6
+    assert [len(part) for part in chunks("")] == [0] * 4 and len(chunks("x" * 100_000)[0]) == 1
 
 
 def passages_corpus():
