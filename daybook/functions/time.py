@@ -109,18 +109,16 @@ def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
     return first, nxt - dt.timedelta(days=1)
 
 
-def check_report_period(year: int, month: int, min_year: int = 2020,
-                        max_year: int | None = None) -> None:
+def check_report_period(year: int, month: int, min_year: int = 1,
+                        max_year: int = 9999) -> None:
     """Validate a report month: 1 <= month <= 12 and min_year <= year <= max_year.
 
-    ``max_year`` defaults to next calendar year. Invalid values raise
-    ``ValueError`` instead of producing an empty report.
+    Invalid values raise ``ValueError`` instead of producing an empty report.
     """
-    top = max_year if max_year is not None else dt.date.today().year + 1
     if not isinstance(month, int) or not 1 <= month <= 12:
         raise ValueError(f"month must be 1..12, got {month!r}")
-    if not isinstance(year, int) or not min_year <= year <= top:
-        raise ValueError(f"year must be {min_year}..{top}, got {year!r}")
+    if not isinstance(year, int) or not min_year <= year <= max_year:
+        raise ValueError(f"year must be {min_year}..{max_year}, got {year!r}")
 
 
 def previous_month(day: dt.date) -> tuple[int, int]:

@@ -301,7 +301,7 @@ def load_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.load(spark, data_dir)
     out = new_work_dir(spark, "ingest_sale_requests")
-    intake.write_intake(spark, t.sale_requests, t.products, t.tickets, out)
+    intake.write_intake(spark, t.sale_requests, t.products, out)
     return intake.read_intake(spark, out)
 
 

@@ -154,8 +154,7 @@ def _clashing(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
     return hit.select(F.col("c.change_id").alias("change_id")).distinct()
 
 
-def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: DataFrame,
-                             max_rounds: int | None = None) -> DataFrame:
+def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every catalog change with its parsed fields, ``holder``, ``key``, ``delete_kind``
     and final rejection ``reason``."""
     max_id = _max_id(products, "product_id")
@@ -206,9 +205,7 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
     decided = (candidates.join(clashes.withColumn("clash", F.lit(True)), "change_id", "left")
                .select("change_id", "holder", "key", "name_t",
                        F.col("clash").isNull().alias("ok"))).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         applied = decided.filter("ok").select("holder", F.col("name_t").alias("name"),
                                               F.col("key").alias("start"))
         clashes = _clashing(candidates, _name_intervals(initial, applied, hard))

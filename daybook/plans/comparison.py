@@ -147,7 +147,7 @@ def comparison_insights(tickets: DataFrame, as_of: dt.date, kind: str = "month")
                .when(r < -15, F.lit("revenue_fall"))
                .when(F.abs(r) <= 5, F.lit("revenue_stable")))
     ticket = F.when(a > 10, F.lit("ticket_up")).when(a < -10, F.lit("ticket_down"))
-    customers = F.when(t > r + 5, F.lit("more_customers_lower_spend"))
+    customers = F.when(F.round(t - r, 2) > 5, F.lit("more_customers_lower_spend"))
     codes = F.filter(F.array(revenue, ticket, customers), lambda c: c.isNotNull())
     codes = F.when(F.size(codes) == 0, F.array(F.lit("normal"))).otherwise(codes)
     return (_pct_row(tickets, as_of, kind).select(F.posexplode(codes).alias("pos", "insight"))
@@ -270,7 +270,7 @@ COMPARISON_INSIGHTS_SQL = _pct_sql(MONTH_VARIATION_SQL) + """,
 codes AS (SELECT list_filter([CASE WHEN r > 15 THEN 'revenue_growth' WHEN r < -15 THEN 'revenue_fall'
                                    WHEN abs(r) <= 5 THEN 'revenue_stable' END,
                               CASE WHEN a > 10 THEN 'ticket_up' WHEN a < -10 THEN 'ticket_down' END,
-                              CASE WHEN t > r + 5 THEN 'more_customers_lower_spend' END], lambda c: c IS NOT NULL) AS l
+                              CASE WHEN round(t - r, 2) > 5 THEN 'more_customers_lower_spend' END], lambda c: c IS NOT NULL) AS l
           FROM x),
 f AS (SELECT CASE WHEN len(l) = 0 THEN ['normal'] ELSE l END AS l FROM codes)
 SELECT generate_subscripts(l, 1)::INTEGER AS seq, unnest(l) AS insight FROM f

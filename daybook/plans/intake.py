@@ -28,6 +28,10 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 
 
+#: Sales from submissions are numbered from here, far above the serial ids of the tills.
+SUBMITTED_SALE_IDS = 1 << 40
+
+
 def first_submissions(requests: DataFrame) -> DataFrame:
     """One row per request_id: its earliest received copy.
 
@@ -71,11 +75,11 @@ def ingest_sale_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     return assess(first_submissions(requests), products).select(*ASSESSED_COLUMNS)
 
 
-def new_ticket_rows(assessed: DataFrame, sale_id_base: int) -> DataFrame:
+def new_ticket_rows(assessed: DataFrame, sale_id_base: int = SUBMITTED_SALE_IDS) -> DataFrame:
     """Accepted submissions as ticket rows with new sale ids above ``sale_id_base``.
 
     sale_id = base + request_id is unique, needs no global numbering pass, and
-    is the same on every rerun of the same batch.
+    is the same in every run, whatever the tills have sold in between.
     """
     acc = assessed.filter(F.col("status") == ACCEPTED)
     return acc.select(
@@ -87,7 +91,7 @@ def new_ticket_rows(assessed: DataFrame, sale_id_base: int) -> DataFrame:
 
 
 def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
-                 tickets: DataFrame, out: str) -> None:
+                 out: str) -> None:
     """Judge a batch of submissions and append its outcomes under ``out``.
 
     ``out/accepted`` gets new ticket rows (partitioned by sale_date) and
@@ -99,9 +103,8 @@ def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
     done = _written_request_ids(spark, out)
     if done is not None:
         assessed = assessed.join(done, "request_id", "left_anti")
-    base = tickets.agg(F.max("sale_id")).collect()[0][0] or 0
     assessed = assessed.checkpoint()
-    write_partitioned(new_ticket_rows(assessed, base), f"{out}/accepted", ["sale_date"], mode="append")
+    write_partitioned(new_ticket_rows(assessed), f"{out}/accepted", ["sale_date"], mode="append")
     (assessed.filter(F.col("status") == REJECTED)
      .select("request_id", "product_id", "quantity", "reason", "unit_price", "total",
              "requested_at", "received_at", "recorded_by", "notes", "sale_date")

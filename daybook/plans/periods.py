@@ -174,8 +174,8 @@ def week_summary(tickets: DataFrame, end_date: dt.date) -> DataFrame:
     return _best_worst(days)
 
 
-def monthly_by_day(tickets: DataFrame, year: int, month: int, min_year: int = 2020,
-                   max_year: int | None = None) -> DataFrame:
+def monthly_by_day(tickets: DataFrame, year: int, month: int, min_year: int = 1,
+                   max_year: int = 9999) -> DataFrame:
     """Each day with sales of a calendar month (invalid month or year raise)."""
     check_report_period(year, month, min_year, max_year)
     first, last = month_bounds(year, month)
@@ -186,8 +186,8 @@ def monthly_by_day(tickets: DataFrame, year: int, month: int, min_year: int = 20
         ratio("revenue", "transactions").alias("avg_ticket")).orderBy("sale_date")
 
 
-def month_summary(tickets: DataFrame, year: int, month: int, min_year: int = 2020,
-                  max_year: int | None = None) -> DataFrame:
+def month_summary(tickets: DataFrame, year: int, month: int, min_year: int = 1,
+                  max_year: int = 9999) -> DataFrame:
     """Days operated, day of most revenue and day of most transactions of a month."""
     check_report_period(year, month, min_year, max_year)
     first, last = month_bounds(year, month)

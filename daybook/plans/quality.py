@@ -43,7 +43,7 @@ def check_integrity(tickets: DataFrame, products: DataFrame, expenses: DataFrame
     sales = (tickets.groupBy("sale_id", *cols).agg(F.count(F.lit(1)).alias("copies"))
              .join(_known_products(products), "product_id", "left"))
     t = sales.agg(
-        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
         F.count_if(F.col("known_product").isNull()).alias("orphan_product"),
         F.count_if((F.col("quantity") < 1) | (F.col("quantity") > L.MAX_QUANTITY)).alias("quantity_range"),
         F.count_if(F.col("total") != line_total("unit_price", "quantity")).alias("total_mismatch"),
@@ -131,13 +131,15 @@ def classify_expenses(expenses: DataFrame) -> DataFrame:
 
 def _write_classified(rows: DataFrame, out: str, day_column: str) -> None:
     status = F.when(F.col("rule").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    write_partitioned(rows.withColumn("load_status", status), out, ["load_status", day_column])
+    write_partitioned(rows.withColumn("load_status", status), out, ["load_status", day_column],
+                      dynamic=False)
 
 
 def load_clean_tickets(tickets: DataFrame, products: DataFrame, out: str) -> None:
     """Write distinct tickets split into the clean table and the quarantine.
 
-    Rerunning on the same input rewrites the same partitions with the same rows.
+    Each run replaces both sides in full, so a ticket whose verdict changed is in
+    one of them only.
     """
     _write_classified(classify_tickets(tickets, products), out, "sale_date")
 

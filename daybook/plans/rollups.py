@@ -36,7 +36,7 @@ def daily_product_rollup(tickets: DataFrame) -> DataFrame:
 def write_daily_product_rollup(tickets: DataFrame, path: str) -> None:
     """Write the summary partitioned by sale_date (all days replaced)."""
     rollup = day_product_rollup(distinct_sales(tickets, ROLLUP_SALE_COLUMNS))
-    write_partitioned(rollup, path, ["sale_date"])
+    write_partitioned(rollup, path, ["sale_date"], dynamic=False)
 
 
 def _stamp(value: dt.datetime) -> int:
@@ -99,7 +99,8 @@ def publish_daily_ledger(spark: SparkSession, tickets: DataFrame | None, expense
     (e.g. ``sales_per_day_from_store`` over the summary that
     ``merge_ticket_slice`` keeps current, so publishing never rescans tickets).
     The new ledger is compared row by row (null-safe) with what is published;
-    a rerun with unchanged inputs writes nothing. Returns the days written.
+    a rerun with unchanged inputs writes nothing. If a published day is gone from
+    the inputs, the whole ledger is written anew. Returns the days written.
     """
     if per_day_sales is None:
         ledger = daily_ledger(tickets, expenses)
@@ -113,6 +114,10 @@ def publish_daily_ledger(spark: SparkSession, tickets: DataFrame | None, expense
         cols = [c for c in LEDGER_COLUMNS if c != "day"]
         old = published.select("day", F.struct(*cols).alias("old"))
         new = ledger.select("day", F.struct(*cols).alias("new"), *cols)
+        if not old.join(ledger, "day", "left_anti").isEmpty():
+            whole = ledger.checkpoint()
+            write_partitioned(whole, path, ["day"], dynamic=False)
+            return [r[0] for r in whole.select("day").collect()]
         changed = (new.join(old, "day", "left")
                    .filter(~F.col("new").eqNullSafe(F.col("old")))
                    .select("day", *cols))

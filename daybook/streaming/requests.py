@@ -2,8 +2,8 @@
 
 Deduplication, intake and outcome counts share one ``foreachBatch`` pipeline:
 each micro-batch keeps the earliest copy of every request id in the batch, drops
-request ids a previous batch already took (a log of taken ids partitioned by
-the local request day, which retries share), assesses the rest against the
+request ids a previous batch already took (a log of taken ids partitioned by a
+hash of the id, the one value that every retry has), assesses the rest against the
 static catalog snapshot and writes every output partitioned by (month, batch).
 Outputs of a batch land in their own ``merged_by=<batch>`` partitions written
 in overwrite mode, and the running counts are merged with the batch stamp, so
@@ -11,9 +11,10 @@ a batch replayed after a restart rewrites the same files and repeats nothing.
 Retries arriving days later are still caught: the log is a table, not
 bounded streaming state.
 
-Off-hours alerts need no such machinery: a stateless filter plus a watermarked
+Off-hours alerts need no such machinery: a stateless filter plus
 ``dropDuplicates`` on (request_id, received_at) into a file sink, which is
-exactly-once by its checkpoint.
+exactly-once by its checkpoint. There is no watermark, so a submission is alerted
+however late it arrives; the state holds the keys of the alerts alone.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, as
 from daybook.sources.sinks import write_partitioned
 from daybook.streaming.sources import read_stream, run_available
 
+#: Partitions of the log of taken request ids.
+ID_BUCKETS = 64
+
 OUTPUTS = ("requests", "assessed", "outcomes")
 
 
@@ -43,9 +47,9 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
     """foreachBatch handler: first copies only, assessed, written once per request id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = _request_day(first_submissions(batch))
-        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "request_day", batch_id,
-                            time_col="requested_at")
+        first = _request_day(first_submissions(batch)).withColumn(
+            "id_bucket", F.pmod(F.xxhash64("request_id"), F.lit(ID_BUCKETS)))
+        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "id_bucket", batch_id)
         stamped = (fresh.withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
                    .withColumn("request_month", F.trunc("request_day", "MM")))
         if "requests" in outputs:
@@ -91,7 +95,7 @@ def read_assessed(spark: SparkSession, store: str) -> DataFrame:
         try:
             parts.append(spark.read.parquet(f"{store}/{side}").select(*ASSESSED_COLUMNS))
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
     out = parts[0]
     for p in parts[1:]:
@@ -104,11 +108,10 @@ def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
         F.col("request_day").cast("date").alias("request_day"), "outcome", "requests")
 
 
-def off_hours_alerts(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def off_hours_alerts(stream: DataFrame) -> DataFrame:
     """Submissions received outside opening hours (local time), exact replays once."""
     local = local_wall_time("received_at")
-    return (stream.withWatermark("received_at", watermark)
-            .select("request_id", "received_at", local.alias("received_local"))
+    return (stream.select("request_id", "received_at", local.alias("received_local"))
             .withColumn("received_hour", F.hour("received_local").cast("int"))
             .filter(is_off_hours(F.col("received_hour")))
             .dropDuplicates(["request_id", "received_at"]))

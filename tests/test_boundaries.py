@@ -197,7 +197,7 @@ def test_report_period_checks(spark):
     with pytest.raises(ValueError):
         periods.monthly_by_day(t, 2024, 13)
     with pytest.raises(ValueError):
-        periods.month_summary(t, 2019, 5)
+        periods.month_summary(t, 2019, 5, min_year=2020)
     assert periods.monthly_by_day(t, 1998, 5, min_year=1990).count() == 0
 
 

@@ -50,8 +50,8 @@ def test_intake_writes_each_request_once(spark):
     base = data_dir("odd")
     t = Tables.load(spark, base)
     out = new_work_dir(spark, "test_intake")
-    intake.write_intake(spark, t.sale_requests, t.products, t.tickets, out)
-    intake.write_intake(spark, t.sale_requests, t.products, t.tickets, out)
+    intake.write_intake(spark, t.sale_requests, t.products, out)
+    intake.write_intake(spark, t.sale_requests, t.products, out)
     got = spark_rows(intake.read_intake(spark, out))
     want = duck_rows(duck_for(base), intake.INGEST_SALE_REQUESTS_SQL)
     assert_same_rows(got, want, ["request_id"])
