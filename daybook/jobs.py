@@ -2,9 +2,8 @@
 
 ``data_dir`` holds the shop's tables as ``<name>.parquet``. Parameters that the
 reports take (the report date, a day, a month) default to the latest business
-day found in the tickets, i.e. "today" for a shop whose data ends there,
-resolved once per session and folder; call the functions in ``daybook.plans``
-directly to pass other values.
+day found in the tickets, i.e. "today" for a shop whose data ends there; call the
+functions in ``daybook.plans`` directly to pass other values.
 
 Jobs that write tables (clean loads, change sets, published ledgers, streams)
 write under a new folder inside the session's shared checkpoint folder and
@@ -37,24 +36,10 @@ def latest_business_day(tables: Tables) -> dt.date:
     return row["d"]
 
 
-_REPORT_DATES: dict[tuple[str, str], dt.date] = {}
-
-
-def report_date(spark: SparkSession, data_dir: str) -> dt.date:
-    """Default report date of a data folder: its latest business day.
-
-    Resolved once per Spark application and folder, so every report of a
-    session runs "as of" the same day; pass a date to the plan functions to
-    report on another one.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _REPORT_DATES:
-        _REPORT_DATES[key] = latest_business_day(Tables.load(spark, data_dir))
-    return _REPORT_DATES[key]
-
-
 def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, dt.date]:
-    return Tables.load(spark, data_dir), report_date(spark, data_dir)
+    """The tables and the default report date, which moves on as sales arrive."""
+    tables = Tables.load(spark, data_dir)
+    return tables, latest_business_day(tables)
 
 
 # ---------------------------------------------------------------- day level
@@ -372,10 +357,8 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tickets slice by slice (half-year created_at cut-offs) into a stored summary."""
     t = Tables.load(spark, data_dir)
     store = new_work_dir(spark, "incremental_daily_rollup")
-    after = None
     for until in rollups.slice_ends(t.tickets, days=183):
-        rollups.merge_ticket_slice(spark, t.tickets, store, after, until)
-        after = until
+        rollups.merge_new_tickets(spark, t.tickets, store, until)
     schema = day_product_rollup(distinct_sales(t.tickets, ROLLUP_SALE_COLUMNS)).schema
     return rollups.read_rollup_store(spark, store, schema)
 
@@ -392,9 +375,10 @@ def publish_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- documents
 
 def _publish(spark: SparkSession, doc: DataFrame, job: str) -> DataFrame:
+    """Write the document and return what was written, read back."""
     out = new_work_dir(spark, job)
     write_document(doc, out)
-    return doc
+    return spark.read.schema(doc.schema).json(out)
 
 
 def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:

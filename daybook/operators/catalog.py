@@ -1,10 +1,10 @@
 """Joining sales figures to the product catalog.
 
 The catalog is a dimension of a few hundred rows that does not grow with the
-sales. For inner joins it is broadcast only after its row count is checked
-against ``BROADCAST_MAX_ROWS``; above that it joins by shuffle like any other
-table and adaptive execution decides at run time. Facts are always aggregated by
-product_id *before* the join, so the join sees at most one row per product.
+sales. No join forces a broadcast: Spark sends the catalog to every task when its
+size in bytes is below ``spark.sql.autoBroadcastJoinThreshold`` and joins by
+shuffle otherwise. Facts are always aggregated by product_id *before* the join, so
+the join sees at most one row per product.
 """
 
 from __future__ import annotations
@@ -12,20 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def catalog_side(products: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``products`` marked for broadcast when its checked row count allows it.
-
-    ``max_rows`` defaults to the module setting ``BROADCAST_MAX_ROWS`` (read at
-    call time, so it can be lowered for a deployment).
-    """
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if products.count() <= limit:
-        return F.broadcast(products)
-    return products
-
 
 def active(products: DataFrame) -> DataFrame:
     """Products on sale: active = true (false or null are left out)."""
@@ -43,7 +29,6 @@ def catalog_preserving_join(per_product: DataFrame, products: DataFrame) -> Data
     return products.join(per_product, "product_id", "left")
 
 
-def catalog_inner_join(per_product: DataFrame, products: DataFrame,
-                       max_rows: int | None = None) -> DataFrame:
+def catalog_inner_join(per_product: DataFrame, products: DataFrame) -> DataFrame:
     """Figures of products present in the catalog only."""
-    return per_product.join(catalog_side(products, max_rows), "product_id", "inner")
+    return per_product.join(products, "product_id", "inner")

@@ -6,7 +6,8 @@ only the month partitions it touches (dynamic partition overwrite) and stamps
 every rewritten row with the id of the merge (``merged_by``). A merge that is
 run again, e.g. a micro-batch replayed after a crash, finds its own stamp on
 the months it already rewrote and leaves them alone, so it never counts a row
-twice and never loses one.
+twice and never loses one. Merge ids need no order, but two merges must not share
+one: ``stream_merge_id`` tells the batches of different stream queries apart.
 
 Copies of the same input row arriving in different merges are screened by a
 log of the keys already merged, partitioned by arrival day: copies share their
@@ -15,6 +16,7 @@ arrival time, so each merge reads only the one or two arrival days it covers.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,20 @@ from daybook.sources.sinks import write_partitioned
 MERGED_BY = "merged_by"
 
 
+def stream_merge_id(batch: DataFrame, batch_id: int) -> int:
+    """Merge id of a micro-batch, unique over all stream queries.
+
+    A new checkpoint starts a new query whose batches count from 0 again. With the
+    query's own id in it, the merge id does not repeat that of an older query
+    that fed the same store. A replayed batch keeps its id.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        return batch_id
+    digest = hashlib.blake2b(f"{query}:{batch_id}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The parquet table at ``path`` read with ``schema``, or None if nothing is there yet."""
     try:
@@ -61,6 +77,7 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
     The returned frame is checkpointed, so it is the same frame whether or not
     this merge's own log rows were already written by an earlier attempt.
     """
+    rows = rows.persist()
     parts = touched_values(rows, part_col)
     if not parts:
         return rows
@@ -69,7 +86,7 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
     logged = read_if_present(spark, log_path, log_schema)
     fresh = rows
     if logged is not None:
-        earlier = logged.filter(_in_values(part_col, parts) & (F.col(MERGED_BY) < merge_id))
+        earlier = logged.filter(_in_values(part_col, parts) & (F.col(MERGED_BY) != merge_id))
         if time_col:
             lo, hi, nulls = rows.agg(F.min(time_col), F.max(time_col),
                                      F.count_if(F.col(time_col).isNull())).first()
@@ -82,6 +99,7 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, log_path: str, key: str,
         seen = earlier.select(key).join(rows.select(key).distinct(), key, "left_semi")
         fresh = rows.join(seen, key, "left_anti")
     fresh = fresh.checkpoint()
+    rows.unpersist()
     entries = fresh.select(*cols).withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
     if time_col:
         entries = entries.sortWithinPartitions(time_col)
@@ -99,8 +117,9 @@ def upsert_days(spark: SparkSession, delta: DataFrame, path: str, day_col: str,
     The summary is stored partitioned by the month of ``day_col``: a summary
     holds at most one row per day and key, so a month partition stays small at
     any data size, and a late row rewrites one month of summary rows instead of
-    touching many tiny day folders. ``combine`` re-aggregates stored rows
-    together with delta rows (its output has the columns of ``delta``).
+    touching many tiny day folders. ``combine`` re-aggregates the stored rows of
+    the touched days together with the delta rows (its output has the columns of
+    ``delta``); the other days of the month are copied as they are.
     Returns every day ``delta`` touches, including days of months an earlier
     attempt of the same merge already rewrote, so callers can refresh what
     derives from them.
@@ -114,16 +133,18 @@ def upsert_days(spark: SparkSession, delta: DataFrame, path: str, day_col: str,
     stored = read_if_present(spark, path, stored_schema)
     if stored is not None:
         stored = stored.filter(_in_values(SUMMARY_MONTH, months + [None] * (None in days)))
-        done = [r[0] for r in stored.filter(F.col(MERGED_BY) >= merge_id)
+        done = [r[0] for r in stored.filter(F.col(MERGED_BY) == merge_id)
                 .select(SUMMARY_MONTH).distinct().collect()]
         if done:
             delta = delta.filter(~_in_values(SUMMARY_MONTH, done))
             stored = stored.filter(~_in_values(SUMMARY_MONTH, done))
-        base = stored.drop(MERGED_BY).unionByName(delta)
+        stored = stored.drop(MERGED_BY, SUMMARY_MONTH)
+        touched = F.coalesce(_in_values(day_col, days), F.lit(False))
+        merged = combine(stored.filter(touched).unionByName(delta.drop(SUMMARY_MONTH)))
+        merged = merged.unionByName(stored.filter(~touched))
     else:
-        done = []
-        base = delta
-    merged = (combine(base.drop(SUMMARY_MONTH))
+        merged = combine(delta.drop(SUMMARY_MONTH))
+    merged = (merged
               .withColumn(SUMMARY_MONTH, F.trunc(F.col(day_col), "MM"))
               .withColumn(MERGED_BY, F.lit(merge_id).cast("bigint")).checkpoint())
     write_partitioned(merged, path, [SUMMARY_MONTH])

@@ -9,11 +9,12 @@ earlier ones, and produce a new snapshot plus one outcome row per request.
 * Catalog: creates and updates must also keep names unique at the moment they
   apply, and renames and hard deletes free names for later requests. Outcomes
   are found by a fixpoint iteration: each round decides every candidate against
-  the name-holder intervals implied by the previous round's decisions (an
-  equi-join on the name plus an interval test). After k rounds the first k
-  candidates in order are settled, and the first round that changes nothing is
-  the sequential answer; in practice two or three rounds. Each round's
-  decisions are checkpointed to the shared folder so lineage stays short.
+  the name holders implied by the previous round's decisions, with running
+  counts over the events of each name, so its cost is that of a sort however
+  many requests want the same name. After k rounds the first k candidates in
+  order are settled, and the first round that changes nothing is the sequential
+  answer; in practice two or three rounds. Each round's decisions are
+  checkpointed to the shared folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions import labels as L
 from daybook.functions.time import local_wall_time
-from daybook.operators.catalog import catalog_side
 from daybook.operators.changesets import (
     APPLIED, REJECTED, first_failure, is_before, order_key, parsed_fields,
 )
@@ -52,7 +52,7 @@ def expense_change_decisions(expenses: DataFrame, changes: DataFrame) -> DataFra
     active_now = exists & F.col("was_active") & is_before(F.col("key"), F.col("first_delete"))
     missing = (F.col("concept_t").isNull() | (F.col("concept_t") == "") |
                F.col("amount_num").isNull() | (F.col("amount_num") == 0))
-    out_of_range = (F.col("amount_r") < 0) | (F.col("amount_r") > L.MAX_EXPENSE_AMOUNT)
+    out_of_range = (F.col("amount_num") < 0) | (F.col("amount_num") > L.MAX_EXPENSE_AMOUNT)
     reason = first_failure([
         ("unsupported_op", ~op.isin("create", "update", "delete")),
         ("missing_fields", is_cu & missing),
@@ -114,7 +114,7 @@ def sale_void_outcomes(voids: DataFrame, tickets: DataFrame, products: DataFrame
     voided = (tickets.select("sale_id", "product_id", "total", "sale_date")
               .join(first.select("sale_id"), "sale_id", "left_semi").distinct())
     rows = v.join(first, "sale_id", "left").join(voided, "sale_id", "left")
-    names = catalog_side(products.select("product_id", F.col("name").alias("product_name")))
+    names = products.select("product_id", F.col("name").alias("product_name"))
     rows = rows.join(names, "product_id", "left")
     deleted = (F.col("key") == F.col("first_void")) & F.col("sale_date").isNotNull()
     return rows.select(
@@ -144,23 +144,42 @@ def _name_intervals(initial: DataFrame, applied: DataFrame, hard: DataFrame) ->
                     F.coalesce(F.col("next_start"), F.col("hard_key")).alias("end")))
 
 
-def _clashing(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
-    """change_ids of candidates whose name is held by another product at their time."""
-    c = candidates.alias("c")
-    i = intervals.alias("i")
-    hit = c.join(i, (F.col("c.name_t") == F.col("i.name")) & (F.col("c.holder") != F.col("i.holder")) &
-                 (F.col("i.start").isNull() | (F.col("i.start") < F.col("c.key"))) &
-                 (F.col("i.end").isNull() | (F.col("c.key") < F.col("i.end"))))
-    return hit.select(F.col("c.change_id").alias("change_id")).distinct()
-
-
-def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: DataFrame) -> DataFrame:
+def _decide(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Candidates with ``ok``: no other product holds their name at their time.
+
+    Takings (+1), releases (-1) and candidates (0) of a name are put in order.
+    The running count of all its holders, less that of the candidate's own
+    product, is how many others hold the name. ``was_ok`` keeps the earlier answer.
+    """
+    taken = intervals.select("name", "holder", F.col("start").alias("at"), F.lit(1).alias("step"))
+    freed = intervals.filter(F.col("end").isNotNull()).select(
+        "name", "holder", F.col("end").alias("at"), F.lit(-1).alias("step"))
+    asked = candidates.select(F.col("name_t").alias("name"), "holder", F.col("key").alias("at"),
+                              F.lit(0).alias("step"), "change_id", F.col("ok").alias("was_ok"))
+    events = asked.unionByName(taken.unionByName(freed), allowMissingColumns=True)
+    anyone = Window.partitionBy("name").orderBy(F.col("at").asc_nulls_first())
+    itself = Window.partitionBy("name", "holder").orderBy(F.col("at").asc_nulls_first())
+    return (events.withColumn("others", F.sum("step").over(anyone) - F.sum("step").over(itself))
+            .filter(F.col("change_id").isNotNull())
+            .select("change_id", "holder", F.col("at").alias("key"), F.col("name").alias("name_t"),
+                    (F.col("others") == 0).alias("ok"), "was_ok"))
+
+
+def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: DataFrame,
+                             last_given_id: int | None = None) -> DataFrame:
     """Every catalog change with its parsed fields, ``holder``, ``key``, ``delete_kind``
-    and final rejection ``reason``."""
-    max_id = _max_id(products, "product_id")
+    and final rejection ``reason``.
+
+    A created product gets the id ``last_given_id`` + change_id, by default above
+    the largest id in ``products``. Requests were written before these ids were
+    given, so a request that names one finds no product. Pass ``last_given_id``
+    when ``products`` already holds products created by earlier requests.
+    """
+    max_id = _max_id(products, "product_id") if last_given_id is None else last_given_id
     ch = parsed_fields(changes, "name", "price").withColumn("key", order_key())
-    snap = products.select("product_id", F.lit(True).alias("exists"),
-                           F.coalesce(F.col("active"), F.lit(False)).alias("was_active"))
+    snap = products.filter(F.col("product_id") <= max_id).select(
+        "product_id", F.lit(True).alias("exists"),
+        F.coalesce(F.col("active"), F.lit(False)).alias("was_active"))
     sold = tickets.select("product_id").distinct().withColumn("has_tickets", F.lit(True))
     deletes = (ch.filter((F.col("op") == "delete") & F.col("product_id").isNotNull())
                .groupBy("product_id").agg(F.min("key").alias("first_delete")))
@@ -192,30 +211,18 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
         .alias("delete_kind"),
         reason.alias("pre_reason")).checkpoint()
 
-    candidates = base.filter(F.col("pre_reason").isNull() & F.col("op").isin("create", "update")) \
-        .select("change_id", "holder", "key", "name_t")
+    decided = base.filter(F.col("pre_reason").isNull() & F.col("op").isin("create", "update")) \
+        .select("change_id", "holder", "key", "name_t", F.lit(False).alias("ok"))
     initial = products.select(F.col("product_id").alias("holder"), "name",
                               F.lit(None).cast(ch.schema["key"].dataType).alias("start"))
     hard = (base.filter(F.col("pre_reason").isNull() & (F.col("op") == "delete") &
                         (F.col("delete_kind") == "hard"))
             .select("holder", F.col("key").alias("hard_key")))
-    none_applied = candidates.filter(F.lit(False)).select("holder", F.col("name_t").alias("name"),
-                                              F.col("key").alias("start"))
-    clashes = _clashing(candidates, _name_intervals(initial, none_applied, hard))
-    decided = (candidates.join(clashes.withColumn("clash", F.lit(True)), "change_id", "left")
-               .select("change_id", "holder", "key", "name_t",
-                       F.col("clash").isNull().alias("ok"))).checkpoint()
     while True:
         applied = decided.filter("ok").select("holder", F.col("name_t").alias("name"),
                                               F.col("key").alias("start"))
-        clashes = _clashing(candidates, _name_intervals(initial, applied, hard))
-        nxt = (candidates.join(clashes.withColumn("clash", F.lit(True)), "change_id", "left")
-               .select("change_id", "holder", "key", "name_t",
-                       F.col("clash").isNull().alias("ok"))).checkpoint()
-        flipped = (nxt.alias("n").join(decided.alias("d"), "change_id")
-                   .filter(F.col("n.ok") != F.col("d.ok")).count())
-        decided = nxt
-        if flipped == 0:
+        decided = _decide(decided, _name_intervals(initial, applied, hard)).checkpoint()
+        if decided.filter(F.col("ok") != F.col("was_ok")).isEmpty():
             break
     verdict = decided.select("change_id", F.col("ok").alias("name_free"))
     return (base.join(verdict, "change_id", "left")
@@ -242,7 +249,8 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, tickets: Data
                           F.col("price_r").cast("decimal(10,2)").alias("price"),
                           local_wall_time("requested_at").alias("updated_at")), "key").alias("u")))
     soft = (dec.filter(ok & (F.col("op") == "delete") & (F.col("delete_kind") == "soft"))
-            .select("product_id").withColumn("soft_deleted", F.lit(True)))
+            .select("product_id", local_wall_time("requested_at").alias("deleted_at"))
+            .withColumn("soft_deleted", F.lit(True)))
     hard = dec.filter(ok & (F.col("op") == "delete") & (F.col("delete_kind") == "hard")) \
         .select("product_id")
     kept = (products.join(hard, "product_id", "left_anti").join(upd, "product_id", "left")
@@ -254,7 +262,8 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, tickets: Data
         "category",
         F.when(F.col("soft_deleted"), F.lit(False)).otherwise(F.col("active")).alias("active"),
         "created_at",
-        F.coalesce(F.col("u.updated_at"), F.col("updated_at")).alias("updated_at"))
+        F.coalesce(F.col("deleted_at"), F.col("u.updated_at"), F.col("updated_at"))
+        .alias("updated_at"))
     local = local_wall_time("requested_at")
     created = dec.filter(ok & (F.col("op") == "create")).select(
         F.col("holder").cast("bigint").alias("product_id"), F.col("name_t").alias("name"),

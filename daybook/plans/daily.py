@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from daybook.functions import labels as L
 from daybook.functions.money import ratio, sum_money
 from daybook.functions.time import clock_text
-from daybook.operators.catalog import catalog_inner_join, catalog_side
+from daybook.operators.catalog import catalog_inner_join
 from daybook.operators.rollup import day_product_rollup, day_totals
 from daybook.operators.sales import distinct_sales, in_days
 
@@ -215,7 +215,7 @@ def price_history(tickets: DataFrame, products: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_sale_date"),
         F.count(F.lit(1)).alias("transactions"),
         F.sum("quantity").cast("bigint").alias("units"))
-    current = catalog_side(products.select("product_id", F.col("price").alias("current_price")))
+    current = products.select("product_id", F.col("price").alias("current_price"))
     return (periods.join(current, "product_id", "left")
             .withColumn("is_current",
                         F.coalesce(F.col("unit_price") == F.col("current_price"), F.lit(False))))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from daybook.functions import labels as L
 from daybook.functions.money import line_total
 from daybook.functions.time import local_wall_time
-from daybook.operators.catalog import catalog_side
 from daybook.sources.sinks import write_partitioned
 
 REQUEST_COLUMNS = ("request_id", "product_id", "quantity", "requested_at", "received_at",
@@ -46,8 +45,8 @@ def first_submissions(requests: DataFrame) -> DataFrame:
 
 def assess(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Status, reason, price and local sale time of each submission row."""
-    catalog = catalog_side(products.select("product_id", F.col("price").alias("catalog_price"),
-                                           F.col("active").alias("catalog_active")))
+    catalog = products.select("product_id", F.col("price").alias("catalog_price"),
+                              F.col("active").alias("catalog_active"))
     rows = requests.join(catalog, "product_id", "left")
     qty = F.coalesce(F.col("quantity"), F.lit(1))
     priced_total = line_total("catalog_price", qty)

@@ -16,7 +16,6 @@ from daybook.functions import labels as L
 from daybook.functions.money import line_total, trim_ws
 from daybook.functions.text import folded_name_loose
 from daybook.functions.time import is_off_hours, local_instant, local_wall_time
-from daybook.operators.catalog import catalog_side
 from daybook.sources.schemas import EXPENSES, TICKETS
 from daybook.operators.summary import read_if_present
 from daybook.sources.sinks import write_partitioned
@@ -34,7 +33,7 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _known_products(products: DataFrame) -> DataFrame:
-    return catalog_side(products.select("product_id", F.lit(True).alias("known_product")))
+    return products.select("product_id", F.lit(True).alias("known_product"))
 
 
 def check_integrity(tickets: DataFrame, products: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -104,14 +103,23 @@ TICKET_RULES = ("orphan_product", "quantity_range", "negative_price", "total_mis
                 "total_over_limit")
 
 
+def _holds(condition):
+    """``condition`` with null counted as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def classify_tickets(tickets: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct tickets with ``rule`` = first broken table rule (null when clean)."""
+    """Distinct tickets with ``rule`` = first broken table rule (null when clean).
+
+    A missing quantity breaks ``quantity_range``; a missing price or total breaks
+    ``total_mismatch``.
+    """
     rows = tickets.distinct().join(_known_products(products), "product_id", "left")
     rule = _first_failure([
         ("orphan_product", F.col("known_product").isNull()),
-        ("quantity_range", (F.col("quantity") < 1) | (F.col("quantity") > L.MAX_QUANTITY)),
+        ("quantity_range", ~_holds(F.col("quantity").between(1, L.MAX_QUANTITY))),
         ("negative_price", F.col("unit_price") < 0),
-        ("total_mismatch", F.col("total") != line_total("unit_price", "quantity")),
+        ("total_mismatch", ~_holds(F.col("total") == line_total("unit_price", "quantity"))),
         ("total_over_limit", F.col("total") > L.MAX_SALE_TOTAL),
     ])
     return rows.select(*[f.name for f in TICKETS.fields], rule.alias("rule"))

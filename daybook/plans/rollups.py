@@ -6,6 +6,8 @@ published daily ledger.
   summary, so the summary stays current as late tickets arrive without
   recomputing untouched days. Each slice is stamped with its end, and a rerun of
   a slice already merged changes nothing.
+* ``merge_new_tickets`` merges what arrived since the last slice: the store itself
+  records how far it has come, so a run after a stop needs no such information.
 * ``publish_daily_ledger`` writes the ledger partitioned by day and rewrites
   only the days whose figures changed since the last publication.
 """
@@ -52,8 +54,13 @@ def merge_ticket_slice(spark: SparkSession, tickets: DataFrame, store: str,
 
     Tickets without created_at belong to the first slice (``after`` is None).
     Sale ids already merged by an earlier slice are skipped, so a copy that
-    shows up again never counts twice. Returns the days rewritten.
+    shows up again never counts twice. A slice that ends at or before the store's
+    last recorded point is not merged again. Returns the days rewritten.
     """
+    _, merged = restart_point(spark, store)
+    if merged is not None and _stamp(until) <= _stamp(merged):
+        return []
+    _record(spark, store, until, finished=False)
     created = F.col("created_at")
     cond = created <= F.lit(until)
     cond = (cond | created.isNull()) if after is None else (cond & (created > F.lit(after)))
@@ -64,7 +71,38 @@ def merge_ticket_slice(spark: SparkSession, tickets: DataFrame, store: str,
     fresh = unseen_rows(spark, rows, f"{store}/merged_sales", "sale_id", "arrival_day", merge_id,
                         time_col="created_at")
     delta = day_product_rollup(fresh.drop("arrival_day", "created_at"))
-    return upsert_days(spark, delta, f"{store}/summary", "sale_date", combine_rollup, merge_id)
+    days = upsert_days(spark, delta, f"{store}/summary", "sale_date", combine_rollup, merge_id)
+    _record(spark, store, until, finished=True)
+    return days
+
+
+def _record(spark: SparkSession, store: str, until: dt.datetime, finished: bool) -> None:
+    (spark.range(1).select(F.lit(until).alias("until"), F.lit(finished).alias("finished"))
+     .write.mode("append").parquet(f"{store}/progress"))
+
+
+def restart_point(spark: SparkSession, store: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Ends of the last slice that was begun and of the last that was merged."""
+    log = read_if_present(spark, f"{store}/progress", "until timestamp, finished boolean")
+    if log is None:
+        return None, None
+    return tuple(log.agg(F.max("until"), F.max(F.when(F.col("finished"), F.col("until")))).first())
+
+
+def merge_new_tickets(spark: SparkSession, tickets: DataFrame, store: str,
+                      until: dt.datetime) -> list:
+    """Merge the tickets created up to ``until`` that the store does not hold yet.
+
+    A slice that an earlier run began and did not finish is finished first, with
+    its own end, so that what it had written is recognised. Returns the days rewritten.
+    """
+    begun, merged = restart_point(spark, store)
+    days = []
+    if begun is not None and begun != merged:
+        days += merge_ticket_slice(spark, tickets, store, merged, begun)
+        merged = begun
+    days += merge_ticket_slice(spark, tickets, store, merged, until)
+    return sorted(set(days), key=str)
 
 
 def read_rollup_store(spark: SparkSession, store: str, schema) -> DataFrame:

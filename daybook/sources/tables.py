@@ -49,10 +49,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str, **options) -> Data
     """Read an exported CSV file (with a header row) of table ``name``.
 
     Text is kept as stored: leading and trailing spaces are part of a value
-    (category and name variants differ only by them).
+    (category and name variants differ only by them), a quoted value may hold line
+    breaks and doubled quotes, and a quoted empty value is empty text where an
+    unquoted one is null. A file with line breaks in values cannot be split, so
+    export large tables as several files.
     """
     settings = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", **options}
+                "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"',
+                "nullValue": "\\N", **options}
     return conform(spark.read.options(**settings).csv(path), name)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.time import is_off_hours, local_wall_time
-from daybook.operators.summary import MERGED_BY, unseen_rows, upsert_days
+from daybook.operators.summary import MERGED_BY, stream_merge_id, unseen_rows, upsert_days
 from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, assess, first_submissions
 from daybook.sources.sinks import write_partitioned
 from daybook.streaming.sources import read_stream, run_available
@@ -47,10 +47,11 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
     """foreachBatch handler: first copies only, assessed, written once per request id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        merge_id = stream_merge_id(batch, batch_id)
         first = _request_day(first_submissions(batch)).withColumn(
             "id_bucket", F.pmod(F.xxhash64("request_id"), F.lit(ID_BUCKETS)))
-        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "id_bucket", batch_id)
-        stamped = (fresh.withColumn(MERGED_BY, F.lit(batch_id).cast("bigint"))
+        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "id_bucket", merge_id)
+        stamped = (fresh.withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
                    .withColumn("request_month", F.trunc("request_day", "MM")))
         if "requests" in outputs:
             write_partitioned(stamped.select(*REQUEST_COLUMNS, "request_day", "request_month", MERGED_BY),
@@ -63,14 +64,14 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
                     part = (assessed.filter(F.col("status") == status)
                             .select(*ASSESSED_COLUMNS, "request_day")
                             .withColumn("request_month", F.trunc("request_day", "MM"))
-                            .withColumn(MERGED_BY, F.lit(batch_id).cast("bigint")))
+                            .withColumn(MERGED_BY, F.lit(merge_id).cast("bigint")))
                     write_partitioned(part, f"{store}/{path}", ["request_month", MERGED_BY])
             if "outcomes" in outputs:
                 delta = assessed.groupBy(
                     "request_day", F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias("outcome")
                 ).agg(F.count(F.lit(1)).alias("requests"))
                 upsert_days(spark, delta, f"{store}/outcomes", "request_day", _combine_outcomes,
-                            batch_id)
+                            merge_id)
     return handle
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import sum_money
 from daybook.operators.rollup import combine_rollup, day_product_rollup, day_totals
-from daybook.operators.summary import read_summary, unseen_rows, upsert_days
+from daybook.operators.summary import read_summary, stream_merge_id, unseen_rows, upsert_days
 from daybook.plans.daily import ledger_rows
 from daybook.sources.sinks import write_partitioned
 from daybook.streaming.sources import read_stream, run_available
@@ -34,12 +34,12 @@ DAILY_STATS_COLUMNS = ("sale_date", "transactions", "units", "revenue", "min_tot
                        "first_sale_ts", "last_sale_ts", "distinct_products")
 
 
-def _fresh_sales(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
+def _fresh_sales(batch: DataFrame, store: str, merge_id: int) -> DataFrame:
     rows = (batch.select("sale_id", *SALE_COLUMNS, "created_at",
                          F.to_date("created_at").alias("arrival_day"))
             .distinct())
     fresh = unseen_rows(batch.sparkSession, rows, f"{store}/merged_sales", "sale_id",
-                        "arrival_day", batch_id, time_col="created_at")
+                        "arrival_day", merge_id, time_col="created_at")
     return fresh.drop("arrival_day", "created_at")
 
 
@@ -53,9 +53,10 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str):
 def day_product_handler(store: str):
     """foreachBatch handler folding tickets into the day x product summary."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _fresh_sales(batch, store, batch_id)
+        merge_id = stream_merge_id(batch, batch_id)
+        fresh = _fresh_sales(batch, store, merge_id)
         upsert_days(batch.sparkSession, day_product_rollup(fresh), f"{store}/summary", "sale_date",
-                    combine_rollup, batch_id)
+                    combine_rollup, merge_id)
     return handle
 
 
@@ -92,14 +93,15 @@ def _combine_day_sketches(rows: DataFrame) -> DataFrame:
 def day_sketch_handler(store: str, lg_config_k: int = 14):
     """foreachBatch handler keeping exact day sums and a distinct-product sketch per day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _fresh_sales(batch, store, batch_id)
+        merge_id = stream_merge_id(batch, batch_id)
+        fresh = _fresh_sales(batch, store, merge_id)
         delta = fresh.groupBy("sale_date").agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("quantity").cast("bigint").alias("units"),
             sum_money("total").alias("revenue"),
             F.hll_sketch_agg("product_id", lg_config_k).alias("products_sketch"))
         upsert_days(batch.sparkSession, delta, f"{store}/summary", "sale_date",
-                    _combine_day_sketches, batch_id)
+                    _combine_day_sketches, merge_id)
     return handle
 
 
@@ -139,13 +141,14 @@ def _combine_hours(rows: DataFrame) -> DataFrame:
 def hour_product_handler(store: str):
     """foreachBatch handler folding tickets into the clock-hour x product summary."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _hour_keys(_fresh_sales(batch, store, batch_id))
+        merge_id = stream_merge_id(batch, batch_id)
+        fresh = _hour_keys(_fresh_sales(batch, store, merge_id))
         delta = fresh.groupBy("window_day", "window_start", "product_id").agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("quantity").cast("bigint").alias("units"),
             sum_money("total").alias("revenue"))
         upsert_days(batch.sparkSession, delta, f"{store}/summary", "window_day", _combine_hours,
-                    batch_id)
+                    merge_id)
     return handle
 
 
@@ -213,21 +216,22 @@ def ledger_handler(store: str):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        merge_id = stream_merge_id(batch, batch_id)
         touched = []
         sales = batch.filter(F.col("kind") == "t")
-        fresh = _fresh_sales(sales, store, batch_id)
+        fresh = _fresh_sales(sales, store, merge_id)
         touched += upsert_days(spark, day_product_rollup(fresh), f"{store}/sales_summary",
-                               "sale_date", combine_rollup, batch_id)
+                               "sale_date", combine_rollup, merge_id)
         spend = (batch.filter(F.col("kind") == "e")
                  .select("expense_id", F.col("sale_date").alias("day"), "amount", "active",
                          "created_at", F.to_date("created_at").alias("arrival_day")).distinct())
         spend = unseen_rows(spark, spend, f"{store}/merged_expenses", "expense_id", "arrival_day",
-                            batch_id, time_col="created_at")
+                            merge_id, time_col="created_at")
         delta = spend.groupBy("day").agg(
             sum_money(F.when(F.col("active") == F.lit(True), F.col("amount"))).alias("expenses"),
             F.count(F.lit(1)).alias("expense_rows"))
         touched += upsert_days(spark, delta, f"{store}/expense_summary", "day",
-                               _combine_expense_days, batch_id)
+                               _combine_expense_days, merge_id)
         months = sorted({d.replace(day=1) for d in touched if d is not None})
         if months:
             rows = _ledger_for_months(spark, store, months).withColumn(

@@ -85,7 +85,7 @@ def replay_products(products, changes, sold_ids, max_id):
                 reasons[c["change_id"]] = "not_found"
             elif pid in sold_ids:
                 if state[pid]["active"]:
-                    state[pid]["active"] = False
+                    state[pid].update(active=False, updated_at=local(c["requested_at"]))
                     reasons[c["change_id"]] = None
                 else:
                     reasons[c["change_id"]] = "not_found"
@@ -109,7 +109,7 @@ def replay_expenses(expenses, changes, max_id):
                 reasons[c["change_id"]] = "missing_fields"
                 continue
             rounded = round_half_up(amount)
-            if rounded < 0 or rounded > 1000000:
+            if amount < 0 or amount > 1000000:
                 reasons[c["change_id"]] = "amount_range"
                 continue
             description = trim(c["description"]) or ""

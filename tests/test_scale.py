@@ -1,5 +1,5 @@
-"""Behaviour that matters at scale, checked on small data: the path beyond the
-broadcast check, hot keys, and roll-ups of stored summaries."""
+"""Behaviour that matters at scale, checked on small data: joins without a
+broadcast, hot keys, and roll-ups of stored summaries."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import datetime as dt
 
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import data_dir, duck_for
-from daybook.operators import catalog
 from daybook.plans import daily, periods, products
 from daybook.session import new_work_dir
 from daybook.sources import Tables
@@ -16,14 +15,13 @@ from daybook.streaming import tickets as ts
 AS_OF = dt.date(2024, 12, 30)
 
 
-def test_reports_without_any_broadcast(spark, monkeypatch):
+def test_reports_without_any_broadcast(spark):
     t = Tables.load(spark, data_dir("sf0.01"))
     expected = {
         "ranking": spark_rows(products.product_ranking(t.tickets, t.products, AS_OF)),
         "report": spark_rows(daily.daily_product_report(t.tickets, t.products, AS_OF)),
         "history": spark_rows(daily.price_history(t.tickets, t.products)),
     }
-    monkeypatch.setattr(catalog, "BROADCAST_MAX_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
