@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from daybook.operators.rollup import ROLLUP_SALE_COLUMNS, day_product_rollup
 from daybook.operators.sales import distinct_sales
 from daybook.plans import (
-    changes, comparison, daily, documents, intake, periods, products, quality, rollups,
+    changes, comparison, daily, documents, forecasts, intake, periods, products, quality, rollups, sections,
+    settlement, statements,
 )
 from daybook.session import ensure_checkpoint_dir, new_work_dir
 from daybook.sources import Tables, read_table, table_path
@@ -138,6 +139,11 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.category_trend(t.tickets, t.products, day)
 
 
+def weekly_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return products.weekly_top_categories(t.tickets, t.products, day)
+
+
 def monthly_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     t, day = _open(spark, data_dir)
     return products.monthly_top_categories(t.tickets, t.products, day)
@@ -210,6 +216,26 @@ def forecast_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.forecast_recommendation(t.tickets, day)
 
 
+def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.backtest_forecast(Tables.load(spark, data_dir).tickets)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of the last 30 days as it was to be expected before them."""
+    t, day = _open(spark, data_dir)
+    return forecasts.product_demand_forecast(t.tickets, day - dt.timedelta(days=forecasts.HORIZON_DAYS))
+
+
+def monthly_profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    return statements.monthly_profit_and_loss(t.tickets, t.products, t.expenses)
+
+
+def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, day = _open(spark, data_dir)
+    return sections.report_sections(t.tickets, t.products, day)
+
+
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t, day = _open(spark, data_dir)
     return periods.weekday_profile(t.tickets, day)
@@ -315,6 +341,20 @@ def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, out, "products")
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    return changes.catalog_history(t.products, t.product_changes, t.tickets)
+
+
+def settle_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the settled sales, rejections, expenses and ledger; return the ledger."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "settle_books")
+    settlement.settle_books(t, out)
+    return settlement.read_ledger(spark, out)
+
+
 def expense_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.load(spark, data_dir)
     return changes.expense_change_outcomes(t.expenses, t.expense_changes)
@@ -395,13 +435,13 @@ def weekly_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     t, day = _open(spark, data_dir)
-    return _publish(spark, documents.monthly_report_document(t.tickets, day.year, day.month),
+    return _publish(spark, documents.monthly_report_document(t.tickets, t.products, day.year, day.month),
                     "monthly_report_document")
 
 
 def forecast_document(spark: SparkSession, data_dir: str) -> DataFrame:
     t, day = _open(spark, data_dir)
-    return _publish(spark, documents.forecast_document(t.tickets, day), "forecast_document")
+    return _publish(spark, documents.forecast_document(t.tickets, t.products, day), "forecast_document")
 
 
 def trends_document(spark: SparkSession, data_dir: str) -> DataFrame:

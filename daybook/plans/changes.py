@@ -235,8 +235,12 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
 
 def product_change_outcomes(products: DataFrame, changes: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per catalog change: applied or rejected, and why."""
-    dec = product_change_decisions(products, changes, tickets)
-    return dec.select("change_id", "op", "product_id", _status().alias("status"), "reason")
+    return outcome_rows(product_change_decisions(products, changes, tickets))
+
+
+def outcome_rows(decisions: DataFrame) -> DataFrame:
+    """The reported columns of decided catalog changes."""
+    return decisions.select("change_id", "op", "product_id", _status().alias("status"), "reason")
 
 
 def apply_product_changes(products: DataFrame, changes: DataFrame, tickets: DataFrame,
@@ -271,3 +275,32 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, tickets: Data
         F.coalesce(F.col("category"), F.lit(L.DEFAULT_CATEGORY)).alias("category"),
         F.lit(True).alias("active"), local.alias("created_at"), local.alias("updated_at"))
     return kept.unionByName(created)
+
+
+def catalog_history(products: DataFrame, changes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every version of each product with the local time span in which it was valid.
+
+    A version holds from ``valid_from`` (null for products as given) until before
+    ``valid_to`` (null while it still holds). Updates and soft deletes begin a new
+    version, removals only end one.
+    """
+    dec = product_change_decisions(products, changes, tickets).filter(F.col("reason").isNull())
+    create, update = F.col("op") == "create", F.col("op") == "update"
+    removed = F.coalesce((F.col("op") == "delete") & (F.col("delete_kind") == "hard"), F.lit(False))
+    events = dec.select(
+        F.col("holder").cast("bigint").alias("product_id"), "key",
+        F.when(create, F.col("change_id")).alias("origin_change_id"),
+        F.when(create | update, F.col("name_t")).alias("name"),
+        F.when(create | update, F.col("price_r").cast("decimal(10,2)")).alias("price"),
+        F.when(create, F.coalesce(F.col("category"), F.lit(L.DEFAULT_CATEGORY))).alias("category"),
+        (create | update).alias("active"), removed.alias("removed"))
+    given = products.select("product_id", "name", "price", "category", "active", F.lit(False).alias("removed"))
+    order = Window.partitionBy("product_id").orderBy(F.col("key").asc_nulls_first())
+    latest = lambda column: F.last(column, ignorenulls=True).over(order).alias(column)
+    first = lambda column: F.first(column).over(order).alias(column)
+    versions = given.unionByName(events, allowMissingColumns=True).select(
+        "product_id", first("origin_change_id"), F.row_number().over(order).alias("version"),
+        latest("name"), latest("price"), first("category"), "active",
+        local_wall_time("key.t").alias("valid_from"),
+        F.lead(local_wall_time("key.t")).over(order).alias("valid_to"), "removed")
+    return versions.filter(~F.col("removed")).drop("removed")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.labels import MONTH_NAMES_ES
-from daybook.plans import comparison, periods, products
+from daybook.plans import comparison, periods, products, sections
 
 def one(df: DataFrame, name: str) -> DataFrame:
     """A one-row frame rendered as a JSON object section."""
@@ -37,6 +37,11 @@ def many(df: DataFrame, name: str, order: list) -> DataFrame:
                       F.to_json(F.transform("a", lambda e: e["row"])).alias("json"))
 
 
+def details(parts: dict[str, DataFrame]) -> list[DataFrame]:
+    """Detail sections of a report as JSON arrays, highest revenue first."""
+    return [many(rows, name, [-F.col("revenue"), "item"]) for name, rows in parts.items()]
+
+
 def assemble(report: str, as_of: dt.date, sections: list[DataFrame], names: list[str]) -> DataFrame:
     """Fold the sections into one row: report, as_of, document (JSON text)."""
     union = sections[0]
@@ -68,46 +73,54 @@ def dashboard_document(tickets: DataFrame, expenses: DataFrame, products_df: Dat
 
 
 def weekly_report_document(tickets: DataFrame, products_df: DataFrame, end_date: dt.date) -> DataFrame:
-    """Days of the week ending on end_date, top products, best and worst day."""
+    """Days of the week ending on end_date, top products, best and worst day,
+    busiest hours and the week before."""
     days = periods.weekly_by_day(tickets, end_date)
     top = products.weekly_top_products(tickets, products_df, end_date)
     summary = periods.week_summary(tickets, end_date)
-    names = ["days", "top_products", "summary"]
+    extra = sections.weekly_sections(tickets, end_date)
     return assemble("weekly", end_date, [
         many(days, "days", ["sale_date"]), many(top, "top_products", ["rank"]),
-        one(summary, "summary")], names)
+        one(summary, "summary"), *details(extra)], ["days", "top_products", "summary", *extra])
 
 
-def monthly_report_document(tickets: DataFrame, year: int, month: int) -> DataFrame:
-    """Days of a calendar month, its Spanish name and its summary."""
+def monthly_report_document(tickets: DataFrame, products_df: DataFrame, year: int,
+                            month: int) -> DataFrame:
+    """Days of a calendar month, its Spanish name and summary, top products,
+    categories and the month before."""
     first = dt.date(year, month, 1)
     days = periods.monthly_by_day(tickets, year, month)
     summary = periods.month_summary(tickets, year, month).withColumn(
         "month_name", F.lit(f"{MONTH_NAMES_ES[month - 1]} de {year}"))
-    names = ["days", "summary"]
-    return assemble("monthly", first, [many(days, "days", ["sale_date"]), one(summary, "summary")], names)
+    extra = sections.monthly_sections(tickets, products_df, year, month)
+    return assemble("monthly", first, [many(days, "days", ["sale_date"]), one(summary, "summary"),
+                                       *details(extra)], ["days", "summary", *extra])
 
 
-def forecast_document(tickets: DataFrame, as_of: dt.date) -> DataFrame:
-    """Daily averages, week and month projections, weekday profile and advice."""
-    names = ["daily_averages", "projection", "weekday_profile", "recommendation"]
+def forecast_document(tickets: DataFrame, products_df: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily averages, week and month projections, weekday profile, advice and
+    the projection of each product."""
+    extra = sections.forecast_sections(tickets, products_df, as_of)
+    names = ["daily_averages", "projection", "weekday_profile", "recommendation", *extra]
     return assemble("forecast", as_of, [
         one(periods.daily_averages(tickets, as_of), "daily_averages"),
         one(periods.forecast(tickets, as_of), "projection"),
         many(periods.weekday_profile(tickets, as_of), "weekday_profile", ["dow"]),
-        one(periods.forecast_recommendation(tickets, as_of), "recommendation")], names)
+        one(periods.forecast_recommendation(tickets, as_of), "recommendation"), *details(extra)], names)
 
 
 def trends_document(tickets: DataFrame, products_df: DataFrame, as_of: dt.date) -> DataFrame:
-    """Recent days, categories, product classes and the headline insights."""
+    """Recent days, categories, product classes, the headline insights, busiest
+    hours and weekday patterns."""
     cats = products.category_trend(tickets, products_df, as_of)
     classes = products.product_classification(tickets, products_df, as_of)
-    names = ["recent_days", "categories", "product_classes", "insights"]
+    extra = sections.trends_sections(tickets, as_of)
+    names = ["recent_days", "categories", "product_classes", "insights", *extra]
     return assemble("trends", as_of, [
         many(periods.recent_trend(tickets, as_of), "recent_days", ["sale_date"]),
         many(cats, "categories", [-F.col("revenue"), F.col("category")]),
         many(classes, "product_classes", [-F.col("units"), F.col("product_id")]),
-        one(comparison.trend_insights(tickets, products_df, as_of), "insights")], names)
+        one(comparison.trend_insights(tickets, products_df, as_of), "insights"), *details(extra)], names)
 
 
 def comparison_document(tickets: DataFrame, as_of: dt.date, kind: str = "month") -> DataFrame:

@@ -4,7 +4,7 @@ Every submission is assessed by the same column expression in batch and in the
 streaming job: quantity defaults to 1; the first failing check names the
 rejection (missing_product, bad_quantity, product_not_found,
 total_over_limit); accepted sales are priced at the current catalog price and
-rounded half up to whole pesos. The catalog is a checked-size broadcast.
+rounded half up to whole pesos.
 """
 
 from __future__ import annotations
@@ -44,10 +44,14 @@ def first_submissions(requests: DataFrame) -> DataFrame:
 
 
 def assess(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Status, reason, price and local sale time of each submission row."""
+    """Status, reason, price and local sale time of each submission row, by ``products``."""
     catalog = products.select("product_id", F.col("price").alias("catalog_price"),
                               F.col("active").alias("catalog_active"))
-    rows = requests.join(catalog, "product_id", "left")
+    return assess_priced(requests.join(catalog, "product_id", "left"))
+
+
+def assess_priced(rows: DataFrame) -> DataFrame:
+    """``assess`` for submissions that carry ``catalog_price`` and ``catalog_active``."""
     qty = F.coalesce(F.col("quantity"), F.lit(1))
     priced_total = line_total("catalog_price", qty)
     reason = (F.when(F.col("product_id").isNull() | (F.col("product_id") == 0), F.lit("missing_product"))

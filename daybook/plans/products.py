@@ -79,9 +79,12 @@ def top_ten_products(tickets: DataFrame, products: DataFrame, as_of: dt.date) ->
 
 
 def top_products_month(tickets: DataFrame, products: DataFrame, as_of: dt.date,
-                       k: int = 8) -> DataFrame:
-    """The ``k`` active products with most revenue since the first of as_of's month."""
-    figs = product_figures(tickets, as_of.replace(day=1))
+                       k: int = 8, end: dt.date | None = None) -> DataFrame:
+    """The ``k`` active products with most revenue since the first of as_of's month.
+
+    Later sales count too unless ``end`` is given.
+    """
+    figs = product_figures(tickets, as_of.replace(day=1), end)
     rows = zero_filled(catalog_preserving_join(figs, _catalog_cols(products)))
     rows = rows.withColumn("avg_ticket", ratio("revenue", "transactions"))
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
@@ -115,9 +118,10 @@ def product_classification(tickets: DataFrame, products: DataFrame, as_of: dt.da
                        "transactions", class_label(F.col("units")).alias("classification"))
 
 
-def category_figures(tickets: DataFrame, products: DataFrame, start: dt.date) -> DataFrame:
+def category_figures(tickets: DataFrame, products: DataFrame, start: dt.date,
+                     end: dt.date | None = None) -> DataFrame:
     """Per category of active products (as stored, null one group), sold or not."""
-    figs = product_figures(tickets, start)
+    figs = product_figures(tickets, start, end)
     rows = zero_filled(catalog_preserving_join(figs, _catalog_cols(products)))
     return (rows.groupBy("category").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
@@ -133,6 +137,13 @@ def category_trend(tickets: DataFrame, products: DataFrame, as_of: dt.date) -> D
         F.col("revenue").desc(), F.col("category").asc_nulls_first())
 
 
+def weekly_top_categories(tickets: DataFrame, products: DataFrame, end_date: dt.date) -> DataFrame:
+    """Category figures of the seven days ending on end_date, revenue first."""
+    start = end_date - dt.timedelta(days=6)
+    return category_figures(tickets, products, start, end_date).orderBy(
+        F.col("revenue").desc(), F.col("category").asc_nulls_first())
+
+
 def monthly_top_categories(tickets: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:
     """Category figures since the first day of as_of's month (no upper bound)."""
     return category_figures(tickets, products, as_of.replace(day=1)).orderBy(
@@ -256,6 +267,7 @@ GROUP BY p.category
 """
 
 CATEGORY_TREND_SQL = _CATEGORY_SQL.replace("{start}", "{as_of} - 6")
+WEEKLY_TOP_CATEGORIES_SQL = _CATEGORY_SQL.replace("{start}", "{as_of} - 6 AND sale_date <= {as_of}")
 MONTHLY_TOP_CATEGORIES_SQL = _CATEGORY_SQL.replace("{start}", "date_trunc('month', {as_of})::DATE")
 
 CATEGORY_PRICES_SQL = """

@@ -36,10 +36,10 @@ def test_other_documents_have_their_sections(spark):
     weekly = _doc(documents.weekly_report_document(t.tickets, t.products, AS_OF))
     assert len(weekly["days"]) == periods.weekly_by_day(t.tickets, AS_OF).count()
     assert weekly["summary"]["days_operated"] == len(weekly["days"])
-    monthly = _doc(documents.monthly_report_document(t.tickets, 2024, 6))
+    monthly = _doc(documents.monthly_report_document(t.tickets, t.products, 2024, 6))
     assert monthly["summary"]["month_name"] == "junio de 2024"
     assert len(monthly["days"]) == monthly["summary"]["days_operated"]
-    forecast = _doc(documents.forecast_document(t.tickets, AS_OF))
+    forecast = _doc(documents.forecast_document(t.tickets, t.products, AS_OF))
     assert forecast["recommendation"]["kind"] in ("info", "warning", "success")
     assert set(forecast["projection"]) == {"week_revenue", "week_units", "week_transactions",
                                            "month_revenue", "month_units", "month_transactions"}

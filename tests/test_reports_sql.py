@@ -12,7 +12,9 @@ import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import duck_for
-from daybook.plans import comparison, daily, intake, periods, products, quality, rollups
+from daybook.plans import (
+    comparison, daily, forecasts, intake, periods, products, quality, rollups, statements,
+)
 from daybook.sources import Tables
 
 MID_HISTORY = dt.date(2024, 3, 1)
@@ -59,6 +61,12 @@ REPORTS = {
                                products.PRODUCT_CLASSIFICATION_SQL, ["product_id"]),
     "category_trend": (lambda t, d: products.category_trend(t.tickets, t.products, d),
                        products.CATEGORY_TREND_SQL, ["category"]),
+    "weekly_top_categories": (lambda t, d: products.weekly_top_categories(t.tickets, t.products, d),
+                              products.WEEKLY_TOP_CATEGORIES_SQL, ["category"]),
+    "monthly_profit_and_loss": (lambda t, d: statements.monthly_profit_and_loss(t.tickets, t.products, t.expenses),
+                                statements.MONTHLY_PROFIT_AND_LOSS_SQL, ["month", "line", "category"]),
+    "backtest_forecast": (lambda t, d: forecasts.backtest_forecast(t.tickets),
+                          forecasts.BACKTEST_FORECAST_SQL, ["day"]),
     "monthly_top_categories": (lambda t, d: products.monthly_top_categories(t.tickets, t.products, d),
                                products.MONTHLY_TOP_CATEGORIES_SQL, ["category"]),
     "per_product_forecast": (lambda t, d: products.per_product_forecast(t.tickets, t.products, d),
@@ -107,7 +115,7 @@ REPORTS = {
 DATED = {"financial_status_today", "day_statistics", "daily_product_report", "sales_of_day",
          "expenses_of_day", "table_counts", "product_ranking", "top_ten_products",
          "top_products_month", "weekly_top_products", "product_classification", "category_trend",
-         "monthly_top_categories", "per_product_forecast", "daily_trend", "recent_trend",
+         "weekly_top_categories", "monthly_top_categories", "per_product_forecast", "daily_trend", "recent_trend",
          "hourly_profile", "peak_hours", "dashboard_kpis", "weekly_by_day", "week_summary",
          "monthly_by_day", "month_summary", "daily_averages", "forecast", "forecast_recommendation",
          "weekday_profile", "compare_months", "compare_weeks", "month_variation", "week_variation",
