@@ -156,7 +156,9 @@ def test_intake_rules_in_order(spark):
 
 def test_catalog_is_broadcast_and_windows_are_pushed(spark):
     p, t, _, _ = frames(spark, [product(1, "A")], [ticket(1, 1, 1, 1000, D)])
-    plan = daily.daily_product_report(t, p, D)._jdf.queryExecution().executedPlan().toString()
+    report = daily.daily_product_report(t, p, D)
+    report.collect()                        # the size of the catalog is measured as it runs
+    plan = report._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
