@@ -28,12 +28,13 @@ def job_names() -> list[str]:
 
 
 STREAMS = ("daily_stats", "daily_stats_approx", "hourly_profile", "daily_ledger", "dedup_requests",
-           "ingest_sale_requests", "request_outcomes_by_day", "off_hours_alerts")
+           "ingest_sale_requests", "request_outcomes_by_day", "off_hours_alerts", "catalog_changes")
 
 
 def run_stream(argv: list[str]) -> int:
     """Drain the files waiting in a landing folder through one stream job (availableNow)."""
     from daybook.sources import Tables
+    from daybook.streaming import catalog as catalog_streams
     from daybook.streaming import requests as request_streams
     from daybook.streaming import tickets as ticket_streams
 
@@ -41,7 +42,7 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("name", choices=STREAMS)
     parser.add_argument("--source", required=True, help="landing folder of the stream's table")
     parser.add_argument("--expenses-source", help="landing folder of expenses (daily_ledger)")
-    parser.add_argument("--catalog", help="data folder holding products.parquet (request streams)")
+    parser.add_argument("--catalog", help="data folder holding products.parquet (request streams; catalog_changes: also tickets.parquet)")
     parser.add_argument("--store", required=True, help="folder of the job's tables")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
@@ -65,10 +66,15 @@ def run_stream(argv: list[str]) -> int:
     else:
         if not args.catalog:
             parser.error(f"{args.name} needs --catalog")
+        tables = Tables.load(spark, args.catalog)
+        if args.name == "catalog_changes":
+            catalog_streams.run_catalog_changes(spark, args.source, tables.products, tables.tickets,
+                                                args.store, args.checkpoint, n)
+            return 0
         outputs = {"dedup_requests": ("requests",), "ingest_sale_requests": ("assessed",),
                    "request_outcomes_by_day": ("outcomes",)}[args.name]
-        request_streams.run_intake(spark, args.source, Tables.load(spark, args.catalog).products,
-                                   args.store, args.checkpoint, outputs, n)
+        request_streams.run_intake(spark, args.source, tables.products, args.store, args.checkpoint,
+                                   outputs, n)
     return 0
 
 

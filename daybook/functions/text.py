@@ -1,55 +1,34 @@
 """Text folding for catalog names.
 
-Spark SQL has no Unicode normalisation function, so folding runs as an
-Arrow-batched pandas UDF: one vectorised call per batch of names, applied to
-the catalog (a small dimension), never to the fact table. The UDF body is
-built inside a factory so it is shipped to Python workers by value and needs
-nothing but the standard library there.
+Spark SQL has no Unicode normalisation function, so that one step runs as an
+Arrow-batched pandas UDF, applied to the catalog (a small dimension), never to the
+fact table. Trimming and lower case are column expressions.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
-
 
-def fold_text(value: str | None, collapse_inner: bool = True) -> str | None:
-    """NFC form, outer white space removed, inner runs made one space (optional), lower case."""
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFC", value).strip()
-    if collapse_inner:
-        text = re.sub(r"\s+", " ", text)
-    return text.lower()
+from daybook.functions.money import col_, trim_ws
 
 
-def _fold_udf(collapse_inner: bool):
-    def fold(names):
-        import re as _re
-        import unicodedata as _ud
+def _composed(name: Column) -> Column:
+    """The name in Unicode normal form C."""
+    @F.pandas_udf("string")
+    def compose(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
 
-        def one(value):
-            text = _ud.normalize("NFC", value).strip()
-            if collapse_inner:
-                text = _re.sub(r"\s+", " ", text)
-            return text.lower()
+    return compose(name)
 
-        return names.map(one, na_action="ignore")
 
-    return pandas_udf(fold, StringType())
+def folded_name_loose(name: Column | str) -> Column:
+    """NFC, trimmed and lower-cased, inner white space kept as stored."""
+    return F.lower(trim_ws(_composed(col_(name))))
 
 
 def folded_name(name: Column | str) -> Column:
     """Catalog name folded for clash detection: NFC, trimmed, inner white space
     collapsed, lower-cased (accents are kept)."""
-    return _fold_udf(True)(F.col(name) if isinstance(name, str) else name)
-
-
-def folded_name_loose(name: Column | str) -> Column:
-    """NFC, trimmed and lower-cased, inner white space kept as stored."""
-    return _fold_udf(False)(F.col(name) if isinstance(name, str) else name)
+    return F.regexp_replace(folded_name_loose(name), r"(?U)\s+", " ")

@@ -198,11 +198,12 @@ def daily_distinct_products_approx(tickets: DataFrame, lg_config_k: int = 14) ->
     The estimate comes from a mergeable HyperLogLog sketch of fixed size
     (2^lg_config_k registers) per day, so memory per day stays bounded however
     many sales or products a day has; small days are counted exactly by the
-    sketch's list mode.
+    sketch's list mode. Sales are counted per day and product first, so the
+    sketches see each product of a day once.
     """
-    sales = distinct_sales(tickets, ("sale_date", "product_id"))
-    return sales.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("transactions"),
+    per_product = day_product_rollup(distinct_sales(tickets, ("sale_date", "product_id")))
+    return per_product.groupBy("sale_date").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k))
         .cast("bigint").alias("approx_distinct_products"))
 

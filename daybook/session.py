@@ -14,13 +14,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion by measured size), UTC session
-# clock, footer-only MIN/MAX/COUNT on parquet, and no web UI.
+# clock, and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -44,13 +43,6 @@ def build_session(master: str | None = None, app_name: str = "daybook",
     return builder.getOrCreate()
 
 
-def apply_session_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings on an existing session (static ones are skipped)."""
-    for key, value in SESSION_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
