@@ -3,7 +3,9 @@
 A gear hash rolls over the bytes of a text; the text is cut behind white space
 where one byte of the hash is small enough. The cuts depend only on the 16 bytes
 before them, so a passage is cut alike wherever it stands, and an insertion
-changes only the chunks it touches. Chunks are compared by digest.
+changes only the chunks it touches. Single chunks recur by chance, the more the
+larger the corpus, so what is compared by digest is each chunk together with as
+many that follow as make up the least length of a passage.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ GEAR = np.random.default_rng(1).integers(0, 1 << 16, 256, dtype=np.uint16)
 CHUNK_WORDS = 4
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-CHUNKS = "digests array<long>, ends array<int>, words array<int>, again array<boolean>"
+CHUNKS = "ends array<int>, words array<int>, digests array<long>, again array<boolean>"
 RUNS = "array<struct<start:int,end:int,size:int>>"
 
 
@@ -42,11 +44,12 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunks of a text, one after the other.
+def chunks(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks of a text, one after the other, and the stretches that start with them.
 
-    For each its 64-bit digest, the characters and the words up to its end, and
-    whether the text had the same chunk before.
+    For each chunk the characters and the words up to its end. For each stretch
+    (see ``last_chunks``) its 64-bit digest, and whether the text had the same
+    before, apart from stretches that overlap it.
     """
     encoded = text.encode()
     data = np.frombuffer(encoded, np.uint8)
@@ -55,13 +58,22 @@ def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     cuts = word_ends[gear_hash(data)[word_ends] >> 8 < 256 // CHUNK_WORDS] + 1
     ends = np.unique(np.append(cuts, len(data)))[0 if len(data) else 1:]
     starts = np.append(0, ends)[:-1]
+    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)[ends - 1]
+    words = np.cumsum(~space & np.append(True, space)[:-1], dtype=np.int32)[ends - 1]
+    last = last_chunks(words, least_words)
     digests = np.fromiter((xxhash.xxh3_64_intdigest(encoded[a:b].strip())
-                           for a, b in zip(starts.tolist(), ends.tolist())), np.uint64).view(np.int64)
-    again = np.ones(len(digests), bool)
-    again[np.unique(digests, return_index=True)[1]] = False
-    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-    words = np.cumsum(~space & np.append(True, space)[:-1], dtype=np.int32)
-    return digests, characters[ends - 1], words[ends - 1], again
+                           for a, b in zip(starts.tolist(), ends[last].tolist())), np.uint64).view(np.int64)
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    return characters, words, digests, last[first[same]] < np.arange(len(last))
+
+
+def last_chunks(words: np.ndarray, least_words: int) -> np.ndarray:
+    """The last chunk of the shortest stretch of ``least_words`` words or more from each chunk on.
+
+    Chunks too near to the end of the text start none.
+    """
+    last = np.searchsorted(words, np.append(0, words)[:-1] + least_words)
+    return last[last < len(words)]
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text",
@@ -70,17 +82,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text"
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_words``,
     ``n_repeated`` (words in the passages) and ``repeats`` (start and end in
-    characters, and size in words). Chunks in a row count as one passage; passages
-    under ``least_words`` are left alone, since short phrases recur by chance and
-    so, very rarely, does the digest of one chunk. The first copy of a passage
-    always stays. Null and empty texts have none. Rows with the same id are one
-    document and do not repeat each other; documents without an id come last and
-    are one as well.
+    characters, and size in words). Each passage consists of stretches of at least
+    ``least_words`` words that occur word for word before; those that touch are
+    joined. A shared passage is found if that many words lie between two of its
+    cuts, which twice as many words nearly always fulfil. The first copy of a
+    passage always stays. Null and empty texts have none. Rows with the same id are
+    one document and do not repeat each other; documents without an id come last
+    and are one as well.
     """
     def chunked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([chunks(value) for value in batch],
-                               columns=["digests", "ends", "words", "again"])
+            yield pd.DataFrame([chunks(value, least_words) for value in batch],
+                               columns=["ends", "words", "digests", "again"])
 
     def runs(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for batch in columns:
@@ -105,9 +118,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text"
 
 def _runs(ends: np.ndarray, words: np.ndarray, again: np.ndarray, later: np.ndarray | None,
           least: int) -> list[dict]:
-    """Runs of chunks that were there before, in this text or another."""
+    """Joined stretches that were there before, in this text or another."""
     repeated = np.array(again, bool)
     if later is not None:
         repeated[later] = True
-    return joined(((int(ends[i - 1]) if i else 0, int(ends[i]), int(words[i - 1]) if i else 0, int(words[i]))
-                   for i in np.flatnonzero(repeated)), least)
+    last = last_chunks(words, least)
+    return joined(((int(ends[i - 1]) if i else 0, int(ends[last[i]]), int(words[i - 1]) if i else 0,
+                    int(words[last[i]])) for i in np.flatnonzero(repeated)), least)

@@ -62,12 +62,23 @@ def test_odd_documents_and_empty_benchmark(spark):
 
 def test_chunks_cover_the_text_and_resist_insertions():
     text = prose(7, 2000)
-    digests, ends, counted, _ = chunks(text)
+    ends, counted, digests, again = chunks(text, 20)
     assert np.all(np.diff(ends) > 0) and ends[-1] == len(text) and counted[-1] == 2000
     assert counted.tolist() == [len(text[:end].split()) for end in ends]
-    shifted = set(chunks("Ünexpected words " + text[:5000] + " more " + text[5000:])[0].tolist())
-    assert sum(digest not in shifted for digest in digests.tolist()) <= 6
-    assert [len(part) for part in chunks("")] == [0] * 4 and len(chunks("x" * 100_000)[0]) == 1
+    assert len(digests) == len(again) and counted[len(digests) - 1] > 1900 and not again.any()
+    shifted = set(chunks("Ünexpected words " + text[:5000] + " more " + text[5000:], 1)[2].tolist())
+    assert sum(digest not in shifted for digest in chunks(text, 1)[2].tolist()) <= 6
+    assert [len(part) for part in chunks("", 20)] == [0] * 4 and len(chunks("x" * 100_000, 20)[0]) == 1
+
+
+def test_phrases_that_recur_by_chance_are_no_passage(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["sun", "rain", "wind", "snow"], k=300)) for _ in range(60)]
+    copied = " ".join(texts[3].split()[40:140])
+    docs = spark.createDataFrame([*enumerate(texts), (90, f"fog {copied} fog")], "doc_id long, text string")
+    found = {r.doc_id: r.repeats for r in repeated_passages(docs).collect()}
+    (run,) = found.pop(90)
+    assert run["size"] >= 50 and not any(found.values())
 
 
 def passages_corpus():
