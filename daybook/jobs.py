@@ -309,11 +309,17 @@ def load_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- intake
 
-def ingest_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sale_requests(spark: SparkSession, data_dir: str, tickets: str | None = None,
+                         rejected: str | None = None) -> DataFrame:
+    """Append the accepted submissions to ``tickets`` and the others to ``rejected``; return both.
+
+    Tables that are not named are new ones in the work folder.
+    """
     t = Tables.load(spark, data_dir)
     out = new_work_dir(spark, "ingest_sale_requests")
-    intake.write_intake(spark, t.sale_requests, t.products, out)
-    return intake.read_intake(spark, out)
+    tables = tickets or f"{out}/tickets", rejected or f"{out}/rejected"
+    intake.write_intake(spark, t.sale_requests, t.products, *tables)
+    return intake.read_intake(spark, *tables)
 
 
 def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

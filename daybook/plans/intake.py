@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.functions import labels as L
 from daybook.functions.money import line_total
 from daybook.functions.time import local_wall_time
-from daybook.sources.sinks import write_partitioned
+from daybook.operators.summary import read_if_present
+from daybook.sources.schemas import REJECTED_REQUESTS, TICKETS
 
 REQUEST_COLUMNS = ("request_id", "product_id", "quantity", "requested_at", "received_at",
                    "recorded_by", "notes")
@@ -26,7 +28,6 @@ ASSESSED_COLUMNS = ("request_id", "product_id", "quantity", "status", "reason",
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
-
 #: Sales from submissions are numbered from here, far above the serial ids of the tills.
 SUBMITTED_SALE_IDS = 1 << 40
 
@@ -78,71 +79,56 @@ def ingest_sale_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     return assess(first_submissions(requests), products).select(*ASSESSED_COLUMNS)
 
 
-def new_ticket_rows(assessed: DataFrame, sale_id_base: int = SUBMITTED_SALE_IDS) -> DataFrame:
-    """Accepted submissions as ticket rows with new sale ids above ``sale_id_base``.
+def new_ticket_rows(assessed: DataFrame) -> DataFrame:
+    """Accepted submissions as rows of the tickets table, with new sale ids.
 
-    sale_id = base + request_id is unique, needs no global numbering pass, and
-    is the same in every run, whatever the tills have sold in between.
+    sale_id = SUBMITTED_SALE_IDS + request_id is unique, needs no global numbering
+    pass, and is the same in every run, whatever the tills have sold in between.
     """
     acc = assessed.filter(F.col("status") == ACCEPTED)
     return acc.select(
-        (F.lit(sale_id_base) + F.col("request_id")).cast("bigint").alias("sale_id"),
+        (F.lit(SUBMITTED_SALE_IDS) + F.col("request_id")).cast("bigint").alias("sale_id"),
         "product_id", "quantity", "unit_price", "total", "sale_date", "sale_ts",
         F.col("received_at").alias("created_at"),
-        F.coalesce(F.col("recorded_by"), F.lit("Sistema")).alias("recorded_by"), "notes",
-        F.col("request_id").alias("origin_request_id"))
+        F.coalesce(F.col("recorded_by"), F.lit("Sistema")).alias("recorded_by"), "notes")
 
 
 def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
-                 out: str) -> None:
-    """Judge a batch of submissions and append its outcomes under ``out``.
+                 tickets: str, rejected: str) -> None:
+    """Judge a batch of submissions; append sales to one table and refusals to another.
 
-    ``out/accepted`` gets new ticket rows (partitioned by sale_date) and
-    ``out/rejected`` the rejected requests with their reason. Request ids already
-    written by an earlier run are skipped, so rerunning a batch writes nothing
-    twice.
+    ``tickets`` is the path of a tickets table, which may hold the sales of the tills;
+    ``rejected`` gets the refused requests with their reason. Either may be missing
+    before the first run. Requests that an earlier run has written are skipped, so
+    rerunning a batch, or one that broke off, writes nothing twice.
     """
-    assessed = assess(first_submissions(requests), products)
-    done = _written_request_ids(spark, out)
-    if done is not None:
-        assessed = assessed.join(done, "request_id", "left_anti")
-    assessed = assessed.checkpoint()
-    write_partitioned(new_ticket_rows(assessed), f"{out}/accepted", ["sale_date"], mode="append")
+    done = read_intake(spark, tickets, rejected).select("request_id")
+    assessed = (assess(first_submissions(requests), products)
+                .join(done, "request_id", "left_anti").checkpoint())
+    new_ticket_rows(assessed).hint("rebalance").write.mode("append").parquet(tickets)
     (assessed.filter(F.col("status") == REJECTED)
-     .select("request_id", "product_id", "quantity", "reason", "unit_price", "total",
-             "requested_at", "received_at", "recorded_by", "notes", "sale_date")
-     .write.mode("append").parquet(f"{out}/rejected"))
-
-
-def _written_request_ids(spark: SparkSession, out: str) -> DataFrame | None:
-    parts = []
-    for side, col in (("accepted", "origin_request_id"), ("rejected", "request_id")):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{side}").select(F.col(col).alias("request_id")))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-    if not parts:
-        return None
-    done = parts[0]
-    for p in parts[1:]:
-        done = done.unionByName(p)
-    return done
-
-
-def read_intake(spark: SparkSession, out: str) -> DataFrame:
-    """The assessed rows of everything written under ``out`` (accepted and rejected)."""
-    acc = spark.read.parquet(f"{out}/accepted").select(
-        F.col("origin_request_id").alias("request_id"), "product_id", "quantity",
+     .select(*REJECTED_REQUESTS.names).hint("rebalance").write.mode("append").parquet(rejected))
+
+
+def read_intake(spark: SparkSession, tickets: str, rejected: str) -> DataFrame:
+    """The assessed rows of all submissions in the two tables that ``write_intake`` fills."""
+    acc = _stored(spark, tickets, TICKETS).filter(F.col("sale_id") >= SUBMITTED_SALE_IDS).select(
+        (F.col("sale_id") - SUBMITTED_SALE_IDS).alias("request_id"), "product_id", "quantity",
         F.lit(ACCEPTED).alias("status"), F.lit(None).cast("string").alias("reason"),
         "unit_price", "total", "sale_date", "sale_ts")
-    rej = spark.read.parquet(f"{out}/rejected").select(
+    rej = _stored(spark, rejected, REJECTED_REQUESTS).select(
         "request_id", "product_id", "quantity", F.lit(REJECTED).alias("status"), "reason",
         "unit_price", "total", "sale_date",
         local_wall_time("requested_at").alias("sale_ts"))
     return acc.unionByName(rej)
 
 
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written there yet."""
+    stored = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def rejections_by_reason(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Rejected distinct submissions per local request day and reason, with their share."""
     assessed = ingest_sale_requests(requests, products)

@@ -39,15 +39,13 @@ def settle_books(tables: Tables, out: str) -> None:
     spark = tables.spark
     history = changes.catalog_history(tables.products, tables.product_changes, tables.tickets)
     assessed = assess_at_request_time(tables.sale_requests, history).checkpoint()
-    kept = (tables.tickets.distinct().join(tables.sale_voids.select("sale_id"), "sale_id", "left_anti")
-            .withColumn("origin_request_id", F.lit(None).cast("bigint")))
-    write_partitioned(kept.unionByName(intake.new_ticket_rows(assessed)), f"{out}/sales", ["sale_date"],
-                      dynamic=False)
+    kept = tables.tickets.distinct().join(tables.sale_voids.select("sale_id"), "sale_id", "left_anti")
+    sales = kept.unionByName(intake.new_ticket_rows(assessed))
+    write_partitioned(sales, f"{out}/sales", ["sale_date"], dynamic=False)
     (assessed.filter(F.col("status") == intake.REJECTED).drop("status")
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     (changes.apply_expense_changes(tables.expenses, tables.expense_changes)
      .write.mode("overwrite").parquet(f"{out}/expenses"))
-    sales = kept.unionByName(intake.new_ticket_rows(assessed))
     write_partitioned(daily_ledger(sales, spark.read.parquet(f"{out}/expenses")), f"{out}/ledger", ["day"],
                       dynamic=False)
 

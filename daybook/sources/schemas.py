@@ -71,3 +71,11 @@ SCHEMAS = {
     "expense_changes": EXPENSE_CHANGES,
     "sale_voids": SALE_VOIDS,
 }
+
+# Submissions that intake refused, as it stores them.
+REJECTED_REQUESTS = _schema(
+    ("request_id", LongType()), ("product_id", LongType()), ("quantity", IntegerType()),
+    ("reason", StringType()), ("unit_price", MONEY), ("total", MONEY),
+    ("requested_at", TimestampType()), ("received_at", TimestampType()),
+    ("recorded_by", StringType()), ("notes", StringType()), ("sale_date", DateType()),
+)

@@ -38,15 +38,29 @@ def test_a_corrected_catalog_moves_a_sale_to_the_clean_side(spark):
     assert quality.read_loaded(spark, out, TICKETS).count() == 2
 
 
-def test_sale_ids_of_two_intakes_differ(spark):
+def test_intakes_and_tills_share_a_table_without_sharing_ids(spark):
     noon = dt.datetime(2024, 3, 4, 15, tzinfo=UTC)
-    goods, _, _, asked = frames(spark, [product(1, "A")], requests=[request(7, 1, 1, noon)])
-    _, _, _, later = frames(spark, requests=[request(5, 1, 1, noon)])
+    goods, sold, _, asked = frames(spark, [product(1, "A")], [ticket(8, 1, 1, 2000, D)],
+                                   requests=[request(7, 1, 1, noon)])
+    _, sold_later, _, later = frames(spark, tickets=[ticket(9, 1, 1, 2000, D)], requests=[request(5, 1, 1, noon)])
     out = new_work_dir(spark, "test_intake_ids")
-    for batch in (asked, later, asked):
-        intake.write_intake(spark, batch, goods, out)
-    ids = [r.sale_id for r in spark.read.parquet(f"{out}/accepted").collect()]
-    assert len(ids) == len(set(ids)) == 2
+    tables = f"{out}/tickets", f"{out}/rejected"
+    for sales, batch in ((sold, asked), (sold_later, later), (None, asked)):
+        if sales:
+            sales.write.mode("append").parquet(tables[0])
+        intake.write_intake(spark, batch, goods, *tables)
+    ids = [r.sale_id for r in spark.read.schema(TICKETS).parquet(tables[0]).collect()]
+    assert len(ids) == len(set(ids)) == 4 and {8, 9} < set(ids)
+
+
+def test_a_batch_of_refused_requests_reads_back(spark):
+    goods, _, _, asked = frames(spark, requests=[request(7, 1, 1, dt.datetime(2024, 3, 4, 15, tzinfo=UTC))])
+    out = new_work_dir(spark, "test_refused")
+    tables = f"{out}/tickets", f"{out}/rejected"
+    for _ in range(2):
+        intake.write_intake(spark, asked, goods, *tables)
+    (row,) = intake.read_intake(spark, *tables).collect()
+    assert (row.request_id, row.status, row.reason) == (7, "rejected", "product_not_found")
 
 
 def test_late_alerts_and_bare_retries(spark):

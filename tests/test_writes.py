@@ -50,14 +50,15 @@ def test_intake_writes_each_request_once(spark):
     base = data_dir("odd")
     t = Tables.load(spark, base)
     out = new_work_dir(spark, "test_intake")
-    intake.write_intake(spark, t.sale_requests, t.products, out)
-    intake.write_intake(spark, t.sale_requests, t.products, out)
-    got = spark_rows(intake.read_intake(spark, out))
+    tables = f"{out}/tickets", f"{out}/rejected"
+    t.tickets.write.parquet(tables[0])
+    intake.write_intake(spark, t.sale_requests, t.products, *tables)
+    intake.write_intake(spark, t.sale_requests, t.products, *tables)
+    got = spark_rows(intake.read_intake(spark, *tables))
     want = duck_rows(duck_for(base), intake.INGEST_SALE_REQUESTS_SQL)
     assert_same_rows(got, want, ["request_id"])
-    accepted = spark.read.parquet(f"{out}/accepted")
-    top = t.tickets.agg({"sale_id": "max"}).first()[0]
-    assert accepted.filter(accepted.sale_id <= top).count() == 0
+    accepted = sum(row["status"] == "accepted" for row in got)
+    assert spark.read.parquet(tables[0]).count() == t.tickets.count() + accepted
 
 
 def test_incremental_rollup_equals_full_and_reruns_are_noops(spark):
