@@ -51,6 +51,12 @@ def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The parquet table at ``path``, without rows if nothing is there yet."""
+    stored = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def _in_values(column: str, values: list) -> Column:
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)

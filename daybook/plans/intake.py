@@ -11,19 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.functions import labels as L
 from daybook.functions.money import line_total
 from daybook.functions.time import local_wall_time
-from daybook.operators.summary import read_if_present
-from daybook.sources.schemas import REJECTED_REQUESTS, TICKETS
+from daybook.operators.summary import read_or_empty
+from daybook.sources.schemas import ASSESSED_REQUESTS, REJECTED_REQUESTS, TICKETS
 
 REQUEST_COLUMNS = ("request_id", "product_id", "quantity", "requested_at", "received_at",
                    "recorded_by", "notes")
 
-ASSESSED_COLUMNS = ("request_id", "product_id", "quantity", "status", "reason", "unit_price", "total",
-                  "sale_date", "sale_ts")
+ASSESSED_COLUMNS = tuple(ASSESSED_REQUESTS.names)
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -112,23 +110,17 @@ def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
 
 def read_intake(spark: SparkSession, tickets: str, rejected: str) -> DataFrame:
     """The assessed rows of all submissions in the two tables that ``write_intake`` fills."""
-    acc = _stored(spark, tickets, TICKETS).filter(F.col("sale_id") >= SUBMITTED_SALE_IDS).select(
+    acc = read_or_empty(spark, tickets, TICKETS).filter(F.col("sale_id") >= SUBMITTED_SALE_IDS).select(
         (F.col("sale_id") - SUBMITTED_SALE_IDS).alias("request_id"), "product_id", "quantity",
         F.lit(ACCEPTED).alias("status"), F.lit(None).cast("string").alias("reason"),
         "unit_price", "total", "sale_date", "sale_ts")
-    rej = _stored(spark, rejected, REJECTED_REQUESTS).select(
+    rej = read_or_empty(spark, rejected, REJECTED_REQUESTS).select(
         "request_id", "product_id", "quantity", F.lit(REJECTED).alias("status"), "reason",
         "unit_price", "total", "sale_date",
         local_wall_time("requested_at").alias("sale_ts"))
     return acc.unionByName(rej)
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, without rows if nothing was written there yet."""
-    stored = read_if_present(spark, path, schema)
-    return spark.createDataFrame([], schema) if stored is None else stored
-
-
 def rejections_by_reason(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Rejected distinct submissions per local request day and reason, with their share."""
     assessed = ingest_sale_requests(requests, products)

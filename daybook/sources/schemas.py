@@ -72,6 +72,13 @@ SCHEMAS = {
     "sale_voids": SALE_VOIDS,
 }
 
+# Submissions as intake judges them.
+ASSESSED_REQUESTS = _schema(
+    ("request_id", LongType()), ("product_id", LongType()), ("quantity", IntegerType()),
+    ("status", StringType()), ("reason", StringType()), ("unit_price", MONEY), ("total", MONEY),
+    ("sale_date", DateType()), ("sale_ts", TimestampNTZType()),
+)
+
 # Submissions that intake refused, as it stores them.
 REJECTED_REQUESTS = _schema(
     ("request_id", LongType()), ("product_id", LongType()), ("quantity", IntegerType()),

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.time import is_off_hours, local_wall_time
-from daybook.operators.summary import MERGED_BY, stream_merge_id, unseen_rows, upsert_days
+from daybook.operators.summary import MERGED_BY, read_or_empty, stream_merge_id, unseen_rows, upsert_days
 from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, assess, first_submissions
+from daybook.sources.schemas import ASSESSED_REQUESTS, SALE_REQUESTS
 from daybook.sources.sinks import write_partitioned
 from daybook.streaming.sources import read_stream, run_available
 
@@ -86,22 +87,14 @@ def run_intake(spark: SparkSession, source: str, products: DataFrame, store: str
 
 def read_requests(spark: SparkSession, store: str) -> DataFrame:
     """Deduplicated submissions: one row per request id, as stored."""
-    return spark.read.parquet(f"{store}/requests").select(*REQUEST_COLUMNS)
+    return read_or_empty(spark, f"{store}/requests", SALE_REQUESTS).select(*REQUEST_COLUMNS)
 
 
 def read_assessed(spark: SparkSession, store: str) -> DataFrame:
     """Accepted and rejected submissions written by the intake stream."""
-    parts = []
-    for side in ("accepted", "rejected"):
-        try:
-            parts.append(spark.read.parquet(f"{store}/{side}").select(*ASSESSED_COLUMNS))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    accepted, rejected = (read_or_empty(spark, f"{store}/{side}", ASSESSED_REQUESTS).select(*ASSESSED_COLUMNS)
+                          for side in ("accepted", "rejected"))
+    return accepted.unionByName(rejected)
 
 
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame:

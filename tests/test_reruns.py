@@ -59,8 +59,12 @@ def test_a_batch_of_refused_requests_reads_back(spark):
     tables = f"{out}/tickets", f"{out}/rejected"
     for _ in range(2):
         intake.write_intake(spark, asked, goods, *tables)
-    (row,) = intake.read_intake(spark, *tables).collect()
-    assert (row.request_id, row.status, row.reason) == (7, "rejected", "product_not_found")
+    asked.write.parquet(f"{out}/landing")
+    assert rs.read_assessed(spark, f"{out}/store").collect() == []
+    rs.run_intake(spark, f"{out}/landing", goods, f"{out}/store", f"{out}/log", ("assessed",))
+    for stored in (intake.read_intake(spark, *tables), rs.read_assessed(spark, f"{out}/store")):
+        (row,) = stored.collect()
+        assert (row.request_id, row.status, row.reason) == (7, "rejected", "product_not_found")
 
 
 def test_late_alerts_and_bare_retries(spark):
