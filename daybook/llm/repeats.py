@@ -23,11 +23,12 @@ def shared_keys(pieces: DataFrame, key: str) -> DataFrame:
 def joined(pieces: Iterable[tuple[int, int, int, int]], least: int) -> list[dict]:
     """Runs of touching or overlapping pieces that hold ``least`` words or lines.
 
-    A piece is its start and end in the text, and the words or lines before each.
+    A piece is its start and end in the text, and the words or lines before each. Pieces
+    with only white space between them touch.
     """
     runs: list[list[int]] = []
     for start, end, before, after in sorted(pieces):
-        if runs and start <= runs[-1][1]:
+        if runs and before <= runs[-1][3]:
             runs[-1][1], runs[-1][3] = max(end, runs[-1][1]), max(after, runs[-1][3])
         else:
             runs.append([start, end, before, after])

@@ -127,6 +127,17 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.n_repeated for r in found.collect()} == plain_repeated_lines(rows)
 
 
+def test_long_passages_on_one_or_two_lines_are_repeated(spark):
+    line, pair = " ".join(words(70, 60)), " ".join(words(71, 25)) + "\n" + " ".join(words(72, 25))
+    brief = " ".join(words(73, 12))
+    texts = [f"{line}\nfirst\n{pair}\nsecond\n{brief}\nthird", f"one\n{line}\ntwo", f"one more\n{pair}\nlast",
+             f"a\n{brief}\nb", f"c\n{pair.splitlines()[0]}\nd", line, f"{brief}\n{line} \ne\n{line}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][run["start"]:run["end"]].strip() for run in r.repeats]
+             for r in repeated_lines(docs).collect()}
+    assert found == {0: [], 1: [line], 2: [pair], 3: [], 4: [], 5: [line], 6: [line, line]}
+
+
 @pytest.mark.parametrize("find", [repeated_passages, repeated_lines])
 def test_repeats_in_odd_documents(spark, find):
     got = find(odd_frame(spark))
