@@ -46,21 +46,23 @@ def _valid(spans: Column, test) -> Column:
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str) -> Column:
-    """All matches with their places, from the text between them."""
+    """All matches with their places and the two words before them, from the text between them."""
     gaps = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"),
+                     F.lit("").alias("before"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.char_length(pair["gap"])
         end = (begin + F.char_length(pair["match"])).alias("end")
-        context = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(60)),
-                                           r"(\S+\s+\S+)\s+\S*$", 1))
+        before = F.right(F.concat(done["before"], pair["gap"]), F.lit(60))
+        context = F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+\S*$", 1))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                         end, pair["match"].alias("value"), context.alias("context"))
         return F.struct(F.coalesce(end, begin).alias("at"), F.when(
             pair["match"].isNotNull(), F.concat(done["found"], F.array(span)))
-            .otherwise(done["found"]).alias("found"))
+            .otherwise(done["found"]).alias("found"),
+            F.concat(before, F.coalesce(pair["match"], F.lit(""))).alias("before"))
 
     pairs = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
     return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add)["found"]).otherwise(
@@ -102,11 +104,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
 
 
 def _pattern() -> Column:
-    """The two words before a span and whether it is an address, a number or a mixed code."""
+    """The two words before a span and whether it is an address, a number or a mixed code.
+
+    Numbers and addresses among the words count as alike.
+    """
     value = F.col("span.value")
     shape = (F.when(value.contains("@"), "address").when(value.rlike("[A-Za-z]"), "code")
              .otherwise("number"))
-    return F.concat_ws(" ", F.regexp_replace("span.context", r"\s+", " "), F.concat(F.lit("<"), shape, F.lit(">")))
+    words = F.regexp_replace(F.regexp_replace("span.context", r"\S*[0-9@]\S*", "#"), r"\s+", " ")
+    return F.concat_ws(" ", words, F.concat(F.lit("<"), shape, F.lit(">")))
 
 
 def _trusted_patterns(listed: DataFrame, rounds: int, least_known: int,
