@@ -76,8 +76,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
     ``personal`` lists start, rank, kind and end of each span by start, then by
     kind; places count characters and ends are exclusive. Spans of one kind do
     not overlap. The kind ``context`` marks identifiers without a known format
-    that follow a pattern with at least ``least_known`` different known values
-    before it and a score of ``confidence``. Null and empty texts have no spans.
+    that follow a pattern with a score of ``confidence`` and at least ``least_known``
+    different values that are known or were revealed by other patterns in an earlier
+    turn. Null and empty texts have no spans.
     Repeated rows stay, and an empty table gives an empty result.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -90,12 +91,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
     unknown = F.filter("others", lambda o: ~F.exists(
         "known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
     listed = (mentions.select("_row", F.explode(F.concat("known", unknown)).alias("span"))
-              .select("_row", "span", F.col("span.value").alias("value"), _pattern().alias("pattern"),
-                      (F.col("span.rank") < len(FORMATS)).alias("is_known"))
-              .filter("span.context <> ''"))
+              .filter("span.context <> ''")
+              .select("_row", "span", F.col("span.value").alias("value"),
+                      (F.col("span.rank") < len(FORMATS)).alias("is_known"), F.inline(_patterns())))
     patterns = _trusted_patterns(listed, rounds, least_known, confidence)
-    found = (listed.filter("not is_known").join(patterns, "pattern", "left_semi")
-             .groupBy("_row").agg(F.collect_list("span").alias("more")))
+    found = (listed.filter("not is_known and reveals").join(patterns, "pattern", "left_semi")
+             .groupBy("_row").agg(F.collect_set("span").alias("more")))
     spans = F.array_sort(F.concat("known", F.coalesce("more", F.array().cast(SPANS))))
     spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"),
                                                   s["kind"].alias("kind"), s["end"].alias("end")))
@@ -103,16 +104,19 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
         *[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], spans.alias("personal"))
 
 
-def _pattern() -> Column:
-    """The two words before a span and whether it is an address, a number or a mixed code.
+def _patterns() -> Column:
+    """The two words before a span, with and without its shape: address, number or mixed code.
 
-    Numbers and addresses among the words count as alike.
+    Numbers and addresses among the words count as alike. No known format has the
+    shape of a code, so codes are what the words alone reveal.
     """
     value = F.col("span.value")
     shape = (F.when(value.contains("@"), "address").when(value.rlike("[A-Za-z]"), "code")
              .otherwise("number"))
     words = F.regexp_replace(F.regexp_replace("span.context", r"\S*[0-9@]\S*", "#"), r"\s+", " ")
-    return F.concat_ws(" ", words, F.concat(F.lit("<"), shape, F.lit(">")))
+    shaped = F.concat_ws(" ", words, F.concat(F.lit("<"), shape, F.lit(">")))
+    return F.array(F.struct(shaped.alias("pattern"), F.lit(True).alias("reveals")),
+                   F.struct(words.alias("pattern"), (shape == "code").alias("reveals")))
 
 
 def _trusted_patterns(listed: DataFrame, rounds: int, least_known: int,
@@ -120,17 +124,18 @@ def _trusted_patterns(listed: DataFrame, rounds: int, least_known: int,
     """Score patterns by their values and values by their patterns, in turns.
 
     Known values score 1. A pattern scores the mean of its distinct values, and an
-    unknown value as much as its best pattern with enough known values.
+    unknown value as much as the best pattern that can reveal it. Patterns need
+    enough values that are known or reached ``confidence`` in the turn before.
     """
-    graph = staged(listed.groupBy("pattern", "value").agg(F.max("is_known").alias("is_known")),
-                   "personal")
+    graph = staged(listed.groupBy("pattern", "value").agg(
+        F.max("is_known").alias("is_known"), F.max("reveals").alias("reveals")), "personal")
     scored = graph.withColumn("score", F.col("is_known").cast("double"))
     for turn in range(rounds):
         patterns = staged(scored.groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.count_if("is_known").alias("known"))
-            .filter(F.col("known") >= least_known), "personal")
+            F.avg("score").alias("trust"), F.count_if(F.col("score") >= confidence).alias("accepted"))
+            .filter(F.col("accepted") >= least_known), "personal")
         if turn < rounds - 1:
-            values = staged(graph.filter("not is_known").join(patterns, "pattern")
+            values = staged(graph.filter("not is_known and reveals").join(patterns, "pattern")
                             .groupBy("value").agg(F.max("trust").alias("trust")), "personal")
             scored = graph.join(values, "value", "left").withColumn(
                 "score", F.when(F.col("is_known"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))))
