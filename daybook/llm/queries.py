@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.decontamination import find_passages
+from daybook.llm.licenses import find_licenses
 from daybook.llm.line_dedup import repeated_lines
 from daybook.llm.mixing import mix_sources
 from daybook.llm.personal_data import FORMATS, find_personal_data
@@ -98,3 +99,17 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", (~passes("basic")).alias("base_failed"),
                          passes("standard").alias("kept"), "failed")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names in each document, and the labels of its names and notices."""
+    found = find_licenses(_table(spark, data_dir, "documents"))
+    names = F.filter("licenses", lambda place: place["kind"] == "name")
+    starts = F.transform(names, lambda place: place["start"].cast("long"))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(
+        places, lambda place: place["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licenses", lambda place: place["share"])), F.lit(0.0))
+                        .alias("score"))
