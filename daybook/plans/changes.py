@@ -7,14 +7,8 @@ earlier ones, and produce a new snapshot plus one outcome row per request.
   delete, so every outcome follows from per-key aggregates (the first delete,
   the first void) joined back to the requests.
 * Catalog: creates and updates must also keep names unique at the moment they
-  apply, and renames and hard deletes free names for later requests. Outcomes
-  are found by a fixpoint iteration: each round decides every candidate against
-  the name holders implied by the previous round's decisions, with running
-  counts over the events of each name, so its cost is that of a sort however
-  many requests want the same name. After k rounds the first k candidates in
-  order are settled, and the first round that changes nothing is the sequential
-  answer; in practice two or three rounds. Each round's decisions are
-  checkpointed to the shared folder so lineage stays short.
+  apply, and renames and hard deletes free names for later requests. Which names
+  are free is settled in ``operators/unique_names.py``.
 """
 
 from __future__ import annotations
@@ -27,6 +21,7 @@ from daybook.functions.time import local_wall_time
 from daybook.operators.changesets import (
     APPLIED, REJECTED, first_failure, is_before, order_key, parsed_fields,
 )
+from daybook.operators.unique_names import names_free
 
 def _status(reason_col: str = "reason"):
     return F.when(F.col(reason_col).isNull(), F.lit(APPLIED)).otherwise(F.lit(REJECTED))
@@ -134,37 +129,6 @@ def remaining_tickets(tickets: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ catalog
 
-def _name_intervals(initial: DataFrame, applied: DataFrame, hard: DataFrame) -> DataFrame:
-    """Who holds which name when: (holder, name, start, end); null start/end = unbounded."""
-    events = initial.unionByName(applied)
-    w = Window.partitionBy("holder").orderBy(F.col("start").asc_nulls_first())
-    return (events.withColumn("next_start", F.lead("start").over(w))
-            .join(hard, "holder", "left")
-            .select("holder", "name", "start",
-                    F.coalesce(F.col("next_start"), F.col("hard_key")).alias("end")))
-
-
-def _decide(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Candidates with ``ok``: no other product holds their name at their time.
-
-    Takings (+1), releases (-1) and candidates (0) of a name are put in order.
-    The running count of all its holders, less that of the candidate's own
-    product, is how many others hold the name. ``was_ok`` keeps the earlier answer.
-    """
-    taken = intervals.select("name", "holder", F.col("start").alias("at"), F.lit(1).alias("step"))
-    freed = intervals.filter(F.col("end").isNotNull()).select(
-        "name", "holder", F.col("end").alias("at"), F.lit(-1).alias("step"))
-    asked = candidates.select(F.col("name_t").alias("name"), "holder", F.col("key").alias("at"),
-                              F.lit(0).alias("step"), "change_id", F.col("ok").alias("was_ok"))
-    events = asked.unionByName(taken.unionByName(freed), allowMissingColumns=True)
-    anyone = Window.partitionBy("name").orderBy(F.col("at").asc_nulls_first())
-    itself = Window.partitionBy("name", "holder").orderBy(F.col("at").asc_nulls_first())
-    return (events.withColumn("others", F.sum("step").over(anyone) - F.sum("step").over(itself))
-            .filter(F.col("change_id").isNotNull())
-            .select("change_id", "holder", F.col("at").alias("key"), F.col("name").alias("name_t"),
-                    (F.col("others") == 0).alias("ok"), "was_ok"))
-
-
 def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: DataFrame,
                              last_given_id: int | None = None) -> DataFrame:
     """Every catalog change with its parsed fields, ``holder``, ``key``, ``delete_kind``
@@ -211,20 +175,12 @@ def product_change_decisions(products: DataFrame, changes: DataFrame, tickets: D
         .alias("delete_kind"),
         reason.alias("pre_reason")).checkpoint()
 
-    decided = base.filter(F.col("pre_reason").isNull() & F.col("op").isin("create", "update")) \
-        .select("change_id", "holder", "key", "name_t", F.lit(False).alias("ok"))
-    initial = products.select(F.col("product_id").alias("holder"), "name",
-                              F.lit(None).cast(ch.schema["key"].dataType).alias("start"))
-    hard = (base.filter(F.col("pre_reason").isNull() & (F.col("op") == "delete") &
-                        (F.col("delete_kind") == "hard"))
-            .select("holder", F.col("key").alias("hard_key")))
-    while True:
-        applied = decided.filter("ok").select("holder", F.col("name_t").alias("name"),
-                                              F.col("key").alias("start"))
-        decided = _decide(decided, _name_intervals(initial, applied, hard)).checkpoint()
-        if decided.filter(F.col("ok") != F.col("was_ok")).isEmpty():
-            break
-    verdict = decided.select("change_id", F.col("ok").alias("name_free"))
+    passed = F.col("pre_reason").isNull()
+    verdict = names_free(
+        products.select(F.col("product_id").alias("holder"), "name"),
+        base.filter(passed & F.col("op").isin("create", "update"))
+        .select("change_id", "holder", "key", F.col("name_t").alias("name")),
+        base.filter(passed & (F.col("op") == "delete") & (F.col("delete_kind") == "hard")).select("holder", "key"))
     return (base.join(verdict, "change_id", "left")
             .withColumn("reason", F.coalesce(
                 F.col("pre_reason"),

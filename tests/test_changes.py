@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from builders import money, product, ticket
 from conftest import data_dir
+from daybook.operators import unique_names
 from daybook.plans import changes
 from daybook.sources import Tables
-from daybook.sources.schemas import PRODUCT_CHANGES
+from daybook.sources.schemas import PRODUCT_CHANGES, PRODUCTS, TICKETS
 from replay import replay_expenses, replay_products, replay_voids
 
 UTC = dt.timezone.utc
@@ -99,3 +101,41 @@ def test_renames_and_hard_deletes_free_names(spark):
     snap = {r["name"]: r for r in _rows(changes.apply_product_changes(p, c, t))}
     assert set(snap) == {"Tinto Grande", "Tinto", "Pandebono"}
     assert snap["Tinto"]["price"] == money(3001) and snap["Pandebono"]["product_id"] == 2
+
+
+def _reasons(spark, prods, reqs, sold=()):
+    """Outcomes of made-up requests by the job and by the replay."""
+    frames = (spark.createDataFrame(prods, PRODUCTS), spark.createDataFrame(reqs, PRODUCT_CHANGES),
+              spark.createDataFrame([ticket(i, pid, 1, 3000, dt.date(2023, 6, 1)) for i, pid in enumerate(sold)], TICKETS))
+    _, expected = replay_products(_rows(frames[0]), _rows(frames[1]), set(sold), max(p[0] for p in prods))
+    return {r["change_id"]: r["reason"] for r in _rows(changes.product_change_outcomes(*frames))}, expected
+
+
+def test_a_chain_of_renames_that_wait_for_each_other_takes_few_rounds(spark, monkeypatch):
+    steps = []
+    for name in ("_judged", "_linked_twice_as_far"):
+        step = getattr(unique_names, name)
+        monkeypatch.setattr(unique_names, name, lambda *a, name=name, step=step: steps.append(name) or step(*a))
+    for taken in (False, True):
+        steps.clear()
+        prods = [product(i, f"Pan {i}") for i in range(1, 502)]
+        # Each product takes the name that the one before has just given up.
+        first = "Pan 501" if taken else "Pan 0"
+        reqs = [(i, "update", i, first if i == 1 else f"Pan {i - 1}", "3000", None,
+                 dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=i)) for i in range(1, 501)]
+        got, expected = _reasons(spark, prods, reqs)
+        assert got == expected
+        assert set(got.values()) == ({"duplicate_name"} if taken else {None})
+        assert len(steps) < 15, steps
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_crowded_names_match_replay(spark, seed):
+    rng = random.Random(seed)
+    names = [f"Pan {i}" for i in range(12)]
+    prods = [product(i, name, active=rng.random() < 0.9) for i, name in enumerate(names[:9], 1)]
+    reqs = [(i, op, None if op == "create" else rng.randrange(1, 11), rng.choice(names), "3000", None,
+             dt.datetime(2024, 1, 1, 12, rng.randrange(60), tzinfo=UTC))
+            for i in range(1, 150) for op in [rng.choices(["create", "update", "delete"], [3, 12, 1])[0]]]
+    got, expected = _reasons(spark, prods, reqs, sold=(1, 2, 3, 4))
+    assert got == expected
