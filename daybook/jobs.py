@@ -310,15 +310,16 @@ def load_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- intake
 
 def ingest_sale_requests(spark: SparkSession, data_dir: str, tickets: str | None = None,
-                         rejected: str | None = None) -> DataFrame:
+                         rejected: str | None = None, finished: str | None = None) -> DataFrame:
     """Append the accepted submissions to ``tickets`` and the others to ``rejected``; return both.
 
-    Tables that are not named are new ones in the work folder.
+    ``finished`` keeps which requests are done, for reruns. Tables that are not named are
+    new ones in the work folder.
     """
     t = Tables.load(spark, data_dir)
     out = new_work_dir(spark, "ingest_sale_requests")
     tables = tickets or f"{out}/tickets", rejected or f"{out}/rejected"
-    intake.write_intake(spark, t.sale_requests, t.products, *tables)
+    intake.write_intake(spark, t.sale_requests, t.products, *tables, finished or f"{out}/finished")
     return intake.read_intake(spark, *tables)
 
 

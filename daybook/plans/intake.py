@@ -26,6 +26,9 @@ ASSESSED_COLUMNS = tuple(ASSESSED_REQUESTS.names)
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
+#: The table of requests that need no further work.
+FINISHED = "request_id bigint"
+
 #: Sales from submissions are numbered from here, far above the serial ids of the tills.
 SUBMITTED_SALE_IDS = 1 << 40
 
@@ -92,20 +95,34 @@ def new_ticket_rows(assessed: DataFrame) -> DataFrame:
 
 
 def write_intake(spark: SparkSession, requests: DataFrame, products: DataFrame,
-                 tickets: str, rejected: str) -> None:
+                 tickets: str, rejected: str, finished: str) -> None:
     """Judge a batch of submissions; append sales to one table and refusals to another.
 
     ``tickets`` is the path of a tickets table, which may hold the sales of the tills;
-    ``rejected`` gets the refused requests with their reason. Either may be missing
-    before the first run. Requests that an earlier run has written are skipped, so
-    rerunning a batch, or one that broke off, writes nothing twice.
+    ``rejected`` gets the refused requests with their reason, and ``finished`` the ids of
+    all requests once both are written. Each may be missing before the first run.
+
+    Finished requests are skipped, so rerunning a batch writes nothing twice, and a sale
+    that has been voided since stays away. What a run that broke off has written is found
+    in the two tables, which are read within the ids of the batch only.
     """
-    done = read_intake(spark, tickets, rejected).select("request_id")
-    assessed = (assess(first_submissions(requests), products)
-                .join(done, "request_id", "left_anti").checkpoint())
+    batch = first_submissions(requests).checkpoint()
+    least, most = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    if least is None:
+        return
+    done = read_or_empty(spark, finished, FINISHED).filter(F.col("request_id").between(least, most))
+    new = batch.join(done, "request_id", "left_anti")
+    sold = (read_or_empty(spark, tickets, TICKETS)
+            .filter(F.col("sale_id").between(SUBMITTED_SALE_IDS + least, SUBMITTED_SALE_IDS + most))
+            .select((F.col("sale_id") - SUBMITTED_SALE_IDS).alias("request_id")))
+    refused = (read_or_empty(spark, rejected, REJECTED_REQUESTS)
+               .filter(F.col("request_id").between(least, most)).select("request_id"))
+    assessed = assess(new.join(sold.union(refused), "request_id", "left_anti"), products).checkpoint()
+    finishing = new.select("request_id").checkpoint()
     new_ticket_rows(assessed).hint("rebalance").write.mode("append").parquet(tickets)
     (assessed.filter(F.col("status") == REJECTED)
      .select(*REJECTED_REQUESTS.names).hint("rebalance").write.mode("append").parquet(rejected))
+    finishing.sort("request_id").write.mode("append").parquet(finished)
 
 
 def read_intake(spark: SparkSession, tickets: str, rejected: str) -> DataFrame:

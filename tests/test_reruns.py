@@ -48,17 +48,43 @@ def test_intakes_and_tills_share_a_table_without_sharing_ids(spark):
     for sales, batch in ((sold, asked), (sold_later, later), (None, asked)):
         if sales:
             sales.write.mode("append").parquet(tables[0])
-        intake.write_intake(spark, batch, goods, *tables)
+        intake.write_intake(spark, batch, goods, *tables, f"{out}/finished")
     ids = [r.sale_id for r in spark.read.schema(TICKETS).parquet(tables[0]).collect()]
     assert len(ids) == len(set(ids)) == 4 and {8, 9} < set(ids)
 
 
+def test_a_voided_sale_stays_away_when_its_request_is_sent_again(spark):
+    noon = dt.datetime(2024, 3, 4, 15, tzinfo=UTC)
+    goods, _, _, asked = frames(spark, [product(1, "A")], requests=[request(7, 1, 1, noon), request(8, 1, 1, noon)])
+    out = new_work_dir(spark, "test_voided")
+    tables = f"{out}/rejected", f"{out}/finished"
+    intake.write_intake(spark, asked, goods, f"{out}/tickets", *tables)
+    (spark.read.schema(TICKETS).parquet(f"{out}/tickets").filter(f"sale_id <> {intake.SUBMITTED_SALE_IDS + 7}")
+     .write.parquet(f"{out}/left"))
+    for _ in range(2):
+        intake.write_intake(spark, asked, goods, f"{out}/left", *tables)
+    assert [r.request_id for r in intake.read_intake(spark, f"{out}/left", tables[0]).collect()] == [8]
+
+
+def test_a_run_that_broke_off_is_completed(spark):
+    noon = dt.datetime(2024, 3, 4, 15, tzinfo=UTC)
+    goods, _, _, asked = frames(spark, [product(1, "A")], requests=[
+        request(7, 1, 1, noon), request(8, 1, 0, noon), request(9, 2, 1, noon)])
+    out = new_work_dir(spark, "test_broken_off")
+    tables = f"{out}/tickets", f"{out}/rejected"
+    # As if the first run had stopped after the sales, before refusals and the record.
+    intake.new_ticket_rows(intake.assess(asked, goods)).write.parquet(tables[0])
+    for _ in range(2):
+        intake.write_intake(spark, asked, goods, *tables, f"{out}/finished")
+    assert sorted(r.request_id for r in intake.read_intake(spark, *tables).collect()) == [7, 8, 9]
+
+
 def test_a_batch_of_refused_requests_reads_back(spark):
     goods, _, _, asked = frames(spark, requests=[request(7, 1, 1, dt.datetime(2024, 3, 4, 15, tzinfo=UTC))])
     out = new_work_dir(spark, "test_refused")
     tables = f"{out}/tickets", f"{out}/rejected"
     for _ in range(2):
-        intake.write_intake(spark, asked, goods, *tables)
+        intake.write_intake(spark, asked, goods, *tables, f"{out}/finished")
     asked.write.parquet(f"{out}/landing")
     assert rs.read_assessed(spark, f"{out}/store").collect() == []
     rs.run_intake(spark, f"{out}/landing", goods, f"{out}/store", f"{out}/log", ("assessed",))

@@ -52,8 +52,8 @@ def test_intake_writes_each_request_once(spark):
     out = new_work_dir(spark, "test_intake")
     tables = f"{out}/tickets", f"{out}/rejected"
     t.tickets.write.parquet(tables[0])
-    intake.write_intake(spark, t.sale_requests, t.products, *tables)
-    intake.write_intake(spark, t.sale_requests, t.products, *tables)
+    intake.write_intake(spark, t.sale_requests, t.products, *tables, f"{out}/finished")
+    intake.write_intake(spark, t.sale_requests, t.products, *tables, f"{out}/finished")
     got = spark_rows(intake.read_intake(spark, *tables))
     want = duck_rows(duck_for(base), intake.INGEST_SALE_REQUESTS_SQL)
     assert_same_rows(got, want, ["request_id"])
