@@ -158,5 +158,5 @@ def upsert_days(spark: SparkSession, delta: DataFrame, path: str, day_col: str,
 
 
 def read_summary(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored summary without its merge stamps and month partition column."""
-    return spark.read.schema(schema).parquet(path).drop(MERGED_BY, SUMMARY_MONTH)
+    """The stored summary without its merge stamps and month partition column; empty before the first merge."""
+    return read_or_empty(spark, path, schema).drop(MERGED_BY, SUMMARY_MONTH)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.summary import MERGED_BY, read_if_present, stream_merge_id
+from daybook.operators.summary import MERGED_BY, read_if_present, read_or_empty, stream_merge_id
 from daybook.plans import changes
 from daybook.sources.schemas import PRODUCTS
 from daybook.sources.sinks import write_partitioned
@@ -62,11 +62,10 @@ def run_catalog_changes(spark: SparkSession, source: str, products: DataFrame, t
 
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
     """One row per request: applied or rejected, and why."""
-    return spark.read.schema(STORED).parquet(f"{store}/outcomes").drop("version", MERGED_BY)
+    return read_or_empty(spark, f"{store}/outcomes", STORED).drop("version", MERGED_BY)
 
 
-def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    """The catalog after all requests so far."""
-    stored = spark.read.schema(STORED).parquet(f"{store}/outcomes")
-    version = stored.agg(F.max("version")).first()[0]
-    return spark.read.schema(PRODUCTS).parquet(f"{store}/catalog/{version}")
+def read_catalog(spark: SparkSession, store: str, products: DataFrame) -> DataFrame:
+    """The catalog after all requests so far; ``products`` is the one before any request."""
+    version = read_or_empty(spark, f"{store}/outcomes", STORED).agg(F.max("version")).first()[0]
+    return products if version is None else spark.read.schema(PRODUCTS).parquet(f"{store}/catalog/{version}")

@@ -1,36 +1,41 @@
 """Streams over raw sale submissions.
 
-Deduplication, intake and outcome counts share one ``foreachBatch`` pipeline:
-each micro-batch keeps the earliest copy of every request id in the batch, drops
-request ids a previous batch already took (a log of taken ids partitioned by a
-hash of the id, the one value that every retry has), assesses the rest against the
-static catalog snapshot and writes every output partitioned by (month, batch).
-Outputs of a batch land in their own ``merged_by=<batch>`` partitions written
-in overwrite mode, and the running counts are merged with the batch stamp, so
-a batch replayed after a restart rewrites the same files and repeats nothing.
-Retries arriving days later are still caught: the log is a table, not
-bounded streaming state.
-
-Off-hours alerts need no such machinery: a stateless filter plus
-``dropDuplicates`` on (request_id, received_at) into a file sink, which is
-exactly-once by its checkpoint. There is no watermark, so a submission is alerted
-however late it arrives; the state holds the keys of the alerts alone.
+Deduplication, intake and outcome counts share one pipeline. A streaming
+aggregation keeps the earliest copy of each request id, together with the times of
+the first and the latest micro-batch that brought one; where the two are equal, the
+request is new, and only such rows go on. The state is keyed by request id and lies on
+disk (RocksDB) with the changes saved to the checkpoint, so a retry is caught
+however late it comes, and a batch costs the same however many requests came before it.
+New requests are assessed against the static catalog snapshot, and every output of a
+batch lands in its own ``merged_by=<batch>`` partitions written in overwrite mode, so a
+batch replayed after a restart rewrites the same files and repeats nothing.
+
+The ids of a checkpoint's requests are logged as well. They are read only by a run with
+another checkpoint on the same store, whose own state does not know them.
+
+Off-hours alerts are a stateless filter plus ``dropDuplicates`` on (request_id,
+received_at) into a file sink, with the same kind of state. There is no watermark, so a
+submission is alerted however late it arrives.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.time import is_off_hours, local_wall_time
-from daybook.operators.summary import MERGED_BY, read_or_empty, stream_merge_id, unseen_rows, upsert_days
-from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, assess, first_submissions
+from daybook.operators.summary import MERGED_BY, read_if_present, read_or_empty, stream_merge_id, upsert_days
+from daybook.plans.intake import ACCEPTED, ASSESSED_COLUMNS, REQUEST_COLUMNS, assess
 from daybook.sources.schemas import ASSESSED_REQUESTS, SALE_REQUESTS
 from daybook.sources.sinks import write_partitioned
-from daybook.streaming.sources import read_stream, run_available
+from daybook.streaming.sources import read_stream, run_available, state_on_disk
 
-#: Partitions of the log of taken request ids.
-ID_BUCKETS = 64
+#: The log of request ids, by the checkpoint whose run took them.
+TAKEN = f"request_id bigint, checkpoint string, {MERGED_BY} bigint"
+ALERTS = "request_id bigint, received_at timestamp, received_local timestamp_ntz, received_hour int"
+OUTCOMES = "request_day date, outcome string, requests bigint"
 
 OUTPUTS = ("requests", "assessed", "outcomes")
 
@@ -44,14 +49,32 @@ def _combine_outcomes(rows: DataFrame) -> DataFrame:
         F.sum("requests").cast("bigint").alias("requests"))
 
 
-def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
-    """foreachBatch handler: first copies only, assessed, written once per request id."""
+def first_copies(stream: DataFrame) -> DataFrame:
+    """The earliest copy of each request so far, with the first and latest batch that had one."""
+    others = [c for c in REQUEST_COLUMNS if c != "request_id"]
+    first = stream.withColumn("batch_time", F.current_timestamp()).groupBy("request_id").agg(
+        F.min_by(F.struct(*others), F.col("received_at")).alias("r"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch"))
+    return first.select("request_id", *[F.col(f"r.{c}").alias(c) for c in others], "first_batch", "latest_batch")
+
+
+def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS, checkpoint: str = ""):
+    """foreachBatch handler for ``first_copies``: new requests, assessed and written once."""
+    log = read_if_present(products.sparkSession, f"{store}/taken", TAKEN)
+    others = None if log is None else log.filter(F.col("checkpoint") != _label(checkpoint)).select("request_id")
+    if others is not None and others.isEmpty():
+        others = None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merge_id = stream_merge_id(batch, batch_id)
-        first = _request_day(first_submissions(batch)).withColumn(
-            "id_bucket", F.pmod(F.xxhash64("request_id"), F.lit(ID_BUCKETS)))
-        fresh = unseen_rows(spark, first, f"{store}/taken", "request_id", "id_bucket", merge_id)
+        fresh = _request_day(batch.filter("first_batch = latest_batch"))
+        if others is not None:
+            fresh = fresh.join(others, "request_id", "left_anti")
+        fresh = fresh.checkpoint()
+        write_partitioned(fresh.select("request_id", F.lit(_label(checkpoint)).alias("checkpoint"),
+                                       F.lit(merge_id).cast("bigint").alias(MERGED_BY)),
+                          f"{store}/taken", ["checkpoint", MERGED_BY])
         stamped = (fresh.withColumn(MERGED_BY, F.lit(merge_id).cast("bigint"))
                    .withColumn("request_month", F.trunc("request_day", "MM")))
         if "requests" in outputs:
@@ -79,12 +102,19 @@ def intake_handler(store: str, products: DataFrame, outputs=OUTPUTS):
 def run_intake(spark: SparkSession, source: str, products: DataFrame, store: str, checkpoint: str,
                outputs=OUTPUTS, max_files_per_trigger: int | None = None) -> None:
     """Drain the submission files under ``source`` through the intake pipeline."""
-    stream = read_stream(spark, source, "sale_requests", max_files_per_trigger)
-    query = (stream.writeStream.queryName("intake").foreachBatch(intake_handler(store, products, outputs))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    first = first_copies(read_stream(spark, source, "sale_requests", max_files_per_trigger))
+    with state_on_disk(spark):
+        query = (first.writeStream.queryName("intake").outputMode("update")
+                 .foreachBatch(intake_handler(store, products, outputs, checkpoint))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
 
 
+def _label(checkpoint: str) -> str:
+    """A name for the checkpoint that can be part of a folder's name."""
+    return hashlib.blake2b(checkpoint.rstrip("/").encode(), digest_size=8).hexdigest()
+
+
 def read_requests(spark: SparkSession, store: str) -> DataFrame:
     """Deduplicated submissions: one row per request id, as stored."""
     return read_or_empty(spark, f"{store}/requests", SALE_REQUESTS).select(*REQUEST_COLUMNS)
@@ -98,8 +128,8 @@ def read_assessed(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/outcomes").select(
-        F.col("request_day").cast("date").alias("request_day"), "outcome", "requests")
+    """Requests per local day and outcome."""
+    return read_or_empty(spark, f"{store}/outcomes", OUTCOMES).select("request_day", "outcome", "requests")
 
 
 def off_hours_alerts(stream: DataFrame) -> DataFrame:
@@ -115,7 +145,13 @@ def run_off_hours_alerts(spark: SparkSession, source: str, sink: str, checkpoint
                          max_files_per_trigger: int | None = None) -> None:
     """Append alerts to the parquet sink at ``sink`` (exactly once via the checkpoint)."""
     alerts = off_hours_alerts(read_stream(spark, source, "sale_requests", max_files_per_trigger))
-    query = (alerts.writeStream.queryName("off_hours_alerts").format("parquet")
-             .option("path", sink).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (alerts.writeStream.queryName("off_hours_alerts").format("parquet")
+                 .option("path", sink).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
     run_available(query)
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts written so far."""
+    return read_or_empty(spark, sink, ALERTS)

@@ -274,5 +274,8 @@ def run_daily_ledger(spark: SparkSession, ticket_source: str, expense_source: st
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The ledger as of the last batch; empty before the first one."""
+    from daybook.operators.summary import read_or_empty
     from daybook.plans.daily import LEDGER_COLUMNS
-    return spark.read.parquet(f"{store}/ledger").select(*LEDGER_COLUMNS)
+    schema = _ledger_for_months(spark, store, []).select(*LEDGER_COLUMNS).schema
+    return read_or_empty(spark, f"{store}/ledger", schema).select(*LEDGER_COLUMNS)

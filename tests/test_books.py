@@ -85,7 +85,7 @@ def test_catalog_stream_equals_one_run_over_all_requests(spark, files):
     assert sorted(spark_rows(cs.read_outcomes(spark, f"{work}/store")), key=key) == sorted(want, key=key)
     key = lambda r: r["product_id"]
     want = spark_rows(changes.apply_product_changes(t.products, t.product_changes, t.tickets))
-    assert sorted(spark_rows(cs.read_catalog(spark, f"{work}/store")), key=key) == sorted(want, key=key)
+    assert sorted(spark_rows(cs.read_catalog(spark, f"{work}/store", t.products)), key=key) == sorted(want, key=key)
 
 
 def test_replayed_catalog_batch_writes_the_same_outcomes(spark):
@@ -98,7 +98,7 @@ def test_replayed_catalog_batch_writes_the_same_outcomes(spark):
         handle(batches[batch_id], batch_id)
         reasons = {r["change_id"]: r["reason"] for r in spark_rows(cs.read_outcomes(spark, work))}
         assert reasons == {1: None, 2: "duplicate_name"} if batch_id else {1: None}
-    assert cs.read_catalog(spark, work).count() == 2
+    assert cs.read_catalog(spark, work, prods).count() == 2
 
 
 def test_report_sections(spark):

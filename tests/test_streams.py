@@ -4,12 +4,15 @@ copies spread over files, late rows, restarts and replayed micro-batches."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from builders import expense, frames, product, request, ticket
 from compare import assert_same_rows, spark_rows
 from daybook.operators.rollup import day_totals
 from daybook.plans import daily, intake
 from daybook.session import new_work_dir
+from daybook.sources.schemas import PRODUCT_CHANGES
+from daybook.streaming import catalog as cs
 from daybook.streaming import requests as rs
 from daybook.streaming import tickets as ts
 
@@ -122,20 +125,69 @@ def test_off_hours_alerts_count_exact_replays_once(spark):
     assert len(got) == 2 and {r["received_hour"] for r in got} == {15, 16}
 
 
+def _intake_results(spark, store):
+    return [sorted(spark_rows(read(spark, store)), key=str)
+            for read in (rs.read_assessed, rs.read_requests, rs.read_outcomes)]
+
+
 def test_replayed_intake_batch_repeats_nothing(spark):
     work = new_work_dir(spark, "test_intake_replay")
     at = dt.datetime(2024, 3, 4, 13, 0, tzinfo=UTC)
     p = frames(spark, products=[product(1, "A", price=6000)])[0]
-    first = frames(spark, requests=[request(1, 1, 2, at), request(2, 9, 1, at)])[3]
-    second = frames(spark, requests=[request(1, 1, 2, at, at + dt.timedelta(days=1)),
-                                     request(3, 1, 1, at + dt.timedelta(hours=2))])[3]
-    handle = rs.intake_handler(f"{work}/store", p)
-    handle(first, 0)
-    handle(second, 1)
-    before = sorted(spark_rows(rs.read_assessed(spark, f"{work}/store")), key=lambda r: r["request_id"])
-    counts = sorted(spark_rows(rs.read_outcomes(spark, f"{work}/store")), key=lambda r: r["outcome"])
-    handle(second, 1)
-    after = sorted(spark_rows(rs.read_assessed(spark, f"{work}/store")), key=lambda r: r["request_id"])
-    assert after == before and [r["request_id"] for r in after] == [1, 2, 3]
-    assert sorted(spark_rows(rs.read_outcomes(spark, f"{work}/store")), key=lambda r: r["outcome"]) == counts
-    assert spark.read.parquet(f"{work}/store/requests").count() == 3
+    for chunk in ([request(1, 1, 2, at), request(2, 9, 1, at)],
+                  [request(1, 1, 2, at, at + dt.timedelta(days=1)), request(3, 1, 1, at + dt.timedelta(hours=2))]):
+        _land(frames(spark, requests=chunk)[3], f"{work}/landing")
+        rs.run_intake(spark, f"{work}/landing", p, f"{work}/store", f"{work}/ckpt")
+    before = _intake_results(spark, f"{work}/store")
+    assert {r["request_id"] for r in before[0]} == {1, 2, 3} and len(before[0]) == 3
+    # As if the job had stopped before it could note that the second batch was done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{work}/ckpt/commits/{name}")
+    rs.run_intake(spark, f"{work}/landing", p, f"{work}/store", f"{work}/ckpt")
+    assert _intake_results(spark, f"{work}/store") == before
+
+
+def test_new_checkpoint_on_a_kept_store_takes_only_new_requests(spark):
+    work = new_work_dir(spark, "test_intake_checkpoint")
+    at = dt.datetime(2024, 3, 4, 13, 0, tzinfo=UTC)
+    p = frames(spark, products=[product(1, "A", price=6000)])[0]
+    for rid, checkpoint in ((1, "first"), (2, "second"), (3, "second")):
+        _land(frames(spark, requests=[request(rid, 1, 2, at)])[3], f"{work}/landing")
+        rs.run_intake(spark, f"{work}/landing", p, f"{work}/store", f"{work}/{checkpoint}")
+    assert sorted(r["request_id"] for r in spark_rows(rs.read_requests(spark, f"{work}/store"))) == [1, 2, 3]
+    assert sum(r["requests"] for r in spark_rows(rs.read_outcomes(spark, f"{work}/store"))) == 3
+
+
+def test_requests_are_remembered_on_disk(spark):
+    work = new_work_dir(spark, "test_disk_state")
+    rows = frames(spark, requests=[request(1, 1, 1, dt.datetime(2024, 3, 4, 20, tzinfo=UTC))])[3]
+    _land(rows, f"{work}/landing")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    rs.run_intake(spark, f"{work}/landing", frames(spark)[0], f"{work}/store", f"{work}/intake")
+    rs.run_off_hours_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/alerts_log")
+    for checkpoint in ("intake", "alerts_log"):
+        with open(f"{work}/{checkpoint}/offsets/0") as offsets:
+            assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_empty_landing_folders_give_empty_results(spark):
+    work = new_work_dir(spark, "test_empty_streams")
+    goods, sales, costs, asked = frames(spark, [product(1, "A")])
+    changes = spark.createDataFrame([], PRODUCT_CHANGES)
+    for name, frame in (("t", sales), ("e", costs), ("r", asked), ("c", changes)):
+        frame.limit(0).write.parquet(f"{work}/{name}")
+    ts.run_daily_stats(spark, f"{work}/t", f"{work}/1", f"{work}/c1")
+    ts.run_daily_stats_approx(spark, f"{work}/t", f"{work}/2", f"{work}/c2")
+    ts.run_hourly_profile(spark, f"{work}/t", f"{work}/3", f"{work}/c3")
+    ts.run_daily_ledger(spark, f"{work}/t", f"{work}/e", f"{work}/4", f"{work}/c4")
+    rs.run_intake(spark, f"{work}/r", goods, f"{work}/5", f"{work}/c5")
+    rs.run_off_hours_alerts(spark, f"{work}/r", f"{work}/6", f"{work}/c6")
+    cs.run_catalog_changes(spark, f"{work}/c", goods, sales, f"{work}/7", f"{work}/c7")
+    results = [ts.read_daily_stats(spark, f"{work}/1"), ts.read_daily_stats_approx(spark, f"{work}/2"),
+               ts.read_hourly_profile(spark, f"{work}/3"), ts.read_ledger(spark, f"{work}/4"),
+               rs.read_requests(spark, f"{work}/5"), rs.read_assessed(spark, f"{work}/5"),
+               rs.read_outcomes(spark, f"{work}/5"), rs.read_alerts(spark, f"{work}/6"),
+               cs.read_outcomes(spark, f"{work}/7")]
+    assert [frame.count() for frame in results] == [0] * len(results)
+    assert spark_rows(cs.read_catalog(spark, f"{work}/7", goods)) == spark_rows(goods)
