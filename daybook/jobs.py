@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from daybook.operators.rollup import ROLLUP_SALE_COLUMNS, day_product_rollup
 from daybook.operators.sales import distinct_sales
 from daybook.plans import (
-    changes, comparison, daily, documents, forecasts, intake, periods, products, quality, rollups, sections,
-    settlement, statements,
+    catalog_merge, changes, comparison, daily, day_summaries, documents, drivers, forecasts, intake, periods,
+    products, quality, rollups, rushes, sections, settlement, statements,
 )
 from daybook.session import ensure_checkpoint_dir, new_work_dir
 from daybook.sources import Tables, read_table, table_path
@@ -226,6 +226,55 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.product_demand_forecast(t.tickets, day - dt.timedelta(days=forecasts.HORIZON_DAYS))
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of next week's revenue for every day; how well past ranges held is written beside it."""
+    tickets = Tables.load(spark, data_dir).tickets
+    out = new_work_dir(spark, "forecast_ranges")
+    forecasts.forecast_ranges(tickets).write.parquet(f"{out}/ranges")
+    ranges = spark.read.schema("day date, low_revenue double, high_revenue double").parquet(f"{out}/ranges")
+    forecasts.range_quality(tickets, ranges).write.parquet(f"{out}/quality")
+    return ranges
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.revenue_change_drivers(Tables.load(spark, data_dir).tickets)
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables.load(spark, data_dir)
+    return drivers.price_change_effects(t.tickets, t.products)
+
+
+def rush_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rushes.rush_periods(Tables.load(spark, data_dir).tickets)
+
+
+def _day_summaries(spark: SparkSession, data_dir: str, job: str) -> tuple[Tables, DataFrame]:
+    """The tables, and their sales summarised by day in a new store."""
+    t = Tables.load(spark, data_dir)
+    store = new_work_dir(spark, job)
+    day_summaries.write_day_summaries(t.tickets, store)
+    return t, day_summaries.read_day_summaries(spark, store)
+
+
+def bestseller_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, summaries = _day_summaries(spark, data_dir, "bestseller_history")
+    return day_summaries.bestseller_history(summaries, t.products)
+
+
+def rolling_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, summaries = _day_summaries(spark, data_dir, "rolling_sales_profile")
+    return day_summaries.rolling_sales_profile(summaries)
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged catalog, its tickets and the map of ids; return the catalog with its sales."""
+    t = Tables.load(spark, data_dir)
+    out = new_work_dir(spark, "merge_duplicate_products")
+    catalog_merge.write_merged_catalog(spark, t.products, t.tickets, out)
+    return catalog_merge.merged_products(spark, out)
+
+
 def monthly_profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.load(spark, data_dir)
     return statements.monthly_profit_and_loss(t.tickets, t.products, t.expenses)

@@ -19,9 +19,14 @@ HISTORY_DAYS = (28, 56, 112, 224)
 HORIZON_DAYS = 30
 WEEK = 7
 
+#: Days whose forecast errors a range is learned from, how many there must be, and the spread before that.
+LEARNED_DAYS = 365
+LEAST_WEEKS = 14
+FIRST_SPREAD = 0.3
 
-def backtest_forecast(tickets: DataFrame) -> DataFrame:
-    """The weekly forecast of every past business day beside the week that followed.
+
+def _weeks_around(tickets: DataFrame) -> DataFrame:
+    """Figures of the week up to each business day (``known_``) and of the week after it (``actual_``).
 
     Each day's figures are sent to the days whose forecast (that day and the six
     after it) or outcome (the seven before it) they belong to, so one aggregation by
@@ -35,8 +40,13 @@ def backtest_forecast(tickets: DataFrame) -> DataFrame:
         F.count_if(own).alias("is_business_day"), F.count_if(known).alias("days_known"),
         *[F.sum(F.when(known, F.col(m))).cast("decimal(38,10)").alias(f"known_{m}") for m in METRICS],
         *[F.coalesce(F.sum(F.when(~known, F.col(m))), F.lit(0)).alias(f"actual_{m}") for m in METRICS])
+    return sums.filter("is_business_day > 0")
+
+
+def backtest_forecast(tickets: DataFrame) -> DataFrame:
+    """The weekly forecast of every past business day beside the week that followed."""
     latest = tickets.agg(F.max("sale_date")).scalar()
-    past = sums.filter((F.col("is_business_day") > 0) & (F.col("day") <= F.date_sub(latest, WEEK)))
+    past = _weeks_around(tickets).filter(F.col("day") <= F.date_sub(latest, WEEK))
 
     def projected(metric):
         return F.round(F.col(f"known_{metric}") * WEEK / F.col("days_known"), 0).cast("bigint")
@@ -49,6 +59,36 @@ def backtest_forecast(tickets: DataFrame) -> DataFrame:
     return rows.withColumn("revenue_error_pct", F.when(actual != 0, error / actual * 100))
 
 
+def forecast_ranges(tickets: DataFrame) -> DataFrame:
+    """A range for the revenue of the week after each business day that should hold four times in five.
+
+    The weekly forecast is scaled by how its past errors were spread: by the 10% and 90%
+    points of actual to forecast revenue over the weeks of the last year that were over by
+    that day. The first days, with few such weeks, take a fixed spread. Later tickets have
+    no influence on a day.
+    """
+    weeks = _weeks_around(tickets).select(
+        "day", (F.col("known_revenue") * WEEK / F.col("days_known")).cast("double").alias("forecast"),
+        F.col("actual_revenue").cast("double").alias("actual")).checkpoint()
+    over = F.explode(F.sequence(F.lit(WEEK), F.lit(WEEK + LEARNED_DAYS - 1)))
+    spread = (weeks.filter("forecast > 0").select("day", (F.col("actual") / F.col("forecast")).alias("ratio"), over.alias("later"))
+              .groupBy(F.date_add("day", F.col("later")).alias("day"))
+              .agg(F.count(F.lit(1)).alias("n"), F.percentile("ratio", F.array(F.lit(0.1), F.lit(0.9))).alias("points")))
+    learned = F.when(F.col("n") >= LEAST_WEEKS, F.col("points"))
+    points = F.coalesce(learned, F.array(F.lit(1 - FIRST_SPREAD), F.lit(1 + FIRST_SPREAD)))
+    return weeks.join(spread, "day", "left").select(
+        "day", (F.col("forecast") * points[0]).alias("low_revenue"), (F.col("forecast") * points[1]).alias("high_revenue"))
+
+
+def range_quality(tickets: DataFrame, ranges: DataFrame) -> DataFrame:
+    """How often past weeks fell into their range, the ranges' mean width and the forecast's mean error."""
+    past = backtest_forecast(tickets).join(ranges, "day")
+    inside = F.col("actual_revenue").cast("double").between(F.col("low_revenue"), F.col("high_revenue"))
+    return past.agg(F.avg(inside.cast("int")).alias("coverage"),
+                    F.avg(F.col("high_revenue") - F.col("low_revenue")).alias("mean_width"),
+                    F.avg(F.abs(F.col("forecast_revenue") - F.col("actual_revenue"))).cast("double").alias("mean_error"))
+
+
 def _levels(sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Average units a day of each product over every history length, and over a week.
 

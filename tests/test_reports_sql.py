@@ -13,7 +13,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import duck_for
 from daybook.plans import (
-    comparison, daily, forecasts, intake, periods, products, quality, rollups, statements,
+    comparison, daily, drivers, forecasts, intake, periods, products, quality, rollups, rushes, statements,
 )
 from daybook.sources import Tables
 
@@ -67,6 +67,11 @@ REPORTS = {
                                 statements.MONTHLY_PROFIT_AND_LOSS_SQL, ["month", "line", "category"]),
     "backtest_forecast": (lambda t, d: forecasts.backtest_forecast(t.tickets),
                           forecasts.BACKTEST_FORECAST_SQL, ["day"]),
+    "revenue_change_drivers": (lambda t, d: drivers.revenue_change_drivers(t.tickets),
+                               drivers.REVENUE_CHANGE_DRIVERS_SQL, ["month", "product_id"]),
+    "price_change_effects": (lambda t, d: drivers.price_change_effects(t.tickets, t.products),
+                             drivers.PRICE_CHANGE_EFFECTS_SQL, ["product_id", "change_day"]),
+    "rush_periods": (lambda t, d: rushes.rush_periods(t.tickets), rushes.RUSH_PERIODS_SQL, ["started_at"]),
     "monthly_top_categories": (lambda t, d: products.monthly_top_categories(t.tickets, t.products, d),
                                products.MONTHLY_TOP_CATEGORIES_SQL, ["category"]),
     "per_product_forecast": (lambda t, d: products.per_product_forecast(t.tickets, t.products, d),
