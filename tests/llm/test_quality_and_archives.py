@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm.archives import arc_records, read_arc, read_warc, warc_records, write_warc
+from daybook.llm.archives import (
+    arc_records, read_arc, read_warc, stored_payloads, unzipped, warc_records, write_warc,
+)
 from daybook.llm.quality import POLICIES, ablations, passes, passing_documents, rule_ledger
 from daybook.session import new_work_dir
 from odd_texts import no_frame, odd_documents, odd_frame, prose
@@ -106,6 +110,48 @@ def test_no_records_make_an_empty_archive(spark):
     assert read_warc(spark, path).collect() == [] and list(warc_records(b"")) == []
 
 
+def test_damaged_and_unusual_archives_lose_and_multiply_nothing(spark):
+    # Made-up archives as old crawlers left them: line feeds, spaces in addresses, long and broken lines.
+    long_url = b"http://c/" + b"x" * 100_000
+    header = b" 10.0.0.1 19990203040506 text/html"
+    rows = [(b"http://c/with two spaces" + header, b"HTTP/1.0 200 OK\nServer: \xe9\xff\n\n" + b"page " * 40),
+            (long_url + header, b"HTTP/1.0 200 OK\r\n\r\nlong"),
+            (b"http://c/3" + header, b"HTTP/1.0 304 Not Modified\r\n")]
+    data = arc(1, "URL IP-address Archive-date Content-type Archive-length", rows)
+    broken = data.replace(b"http://c/with two spaces" + header + b" ", b"http://c/broken text/html x")
+    cut = data[:-20]
+    files = spark.createDataFrame([("a/x.arc", data), ("b/x.arc", data), ("c/x.arc", broken), ("d/x.arc", cut)],
+                                  "path string, content binary")
+    path = new_work_dir(spark, "test")
+    found = read_arc(files).collect()
+    assert len(found) == len({r.record_id for r in found}) == 12
+    assert sorted(r.problem for r in found if r.problem) == ["ends early", "no header line"]
+    for record, (line, block) in zip(found[:3], rows):
+        assert record.url.encode() == line.removesuffix(header)
+        assert (record.http + record.payload) == block
+    assert found[0].payload == b"page " * 40 and found[2].payload == b""
+    write_warc(read_arc(files), path, F.col("date"))
+    back = read_warc(spark, path).collect()
+    assert len(back) == 10 and {r.http for r in back} == {r.http for r in found if not r.problem}
+    report = stored_payloads(spark, path, F.col("headers")["WARC-Target-URI"]).collect()
+    pages = [r for r in report if r.payload_bytes == 200]
+    assert sorted(r.record_type for r in pages) == ["response", "revisit", "revisit"]
+    assert {r.payload_digest for r in pages} == {hashlib.sha256(b"page " * 40).hexdigest()}
+
+
+def test_one_gzip_member_for_each_record_is_read_in_linear_time():
+    def seconds(members):
+        page = random.Random(1).randbytes(2_000)
+        content = gzip.compress(page, 1) * members
+        began = time.process_time()
+        assert len(unzipped(content)) == members * len(page)
+        return time.process_time() - began
+    seconds(100)
+    assert seconds(12_000) < 8 * seconds(3_000) + 0.2
+    whole = gzip.compress(b"first") + gzip.compress(b"second" * 50)[:20] + gzip.compress(b"third")
+    assert unzipped(whole).startswith(b"first") and unzipped(whole).endswith(b"third")
+
+
 @pytest.mark.parametrize("text", [prose(1, 60)])
 def test_clean_text_passes(spark, text):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
