@@ -1,8 +1,8 @@
 """Published report documents: one JSON document per report view.
 
 Every section is one of the reports of this package, already bounded by
-construction (a top-k list, the days of a week or month, the fixed catalog, a
-one-row summary). Each section is rendered to JSON with ``to_json`` in its
+construction (a top-k list, the days of a week or month, a one-row summary); of
+the catalog, a document names the best sellers and adds up the rest by class. Each section is rendered to JSON with ``to_json`` in its
 own small aggregation; the sections are then tagged, unioned and folded into
 a single row by one global aggregation, so no frame is joined to another and
 nothing unbounded is ever gathered into one row.
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from daybook.functions.labels import MONTH_NAMES_ES
 from daybook.plans import comparison, periods, products, sections
 
+#: Entries of a section that could otherwise list the whole catalog. All rows are in the reports.
+LISTED = 100
+
+
 def one(df: DataFrame, name: str) -> DataFrame:
     """A one-row frame rendered as a JSON object section."""
     return df.select(F.lit(name).alias("part"), F.to_json(F.struct(*df.columns)).alias("json"))
@@ -37,9 +41,14 @@ def many(df: DataFrame, name: str, order: list) -> DataFrame:
                       F.to_json(F.transform("a", lambda e: e["row"])).alias("json"))
 
 
+def best(df: DataFrame, name: str, order: list) -> DataFrame:
+    """The first ``LISTED`` rows of a frame of any size as a JSON array section."""
+    return many(df.orderBy(*order).limit(LISTED), name, order)
+
+
 def details(parts: dict[str, DataFrame]) -> list[DataFrame]:
     """Detail sections of a report as JSON arrays, highest revenue first."""
-    return [many(rows, name, [-F.col("revenue"), "item"]) for name, rows in parts.items()]
+    return [best(rows, name, [-F.col("revenue"), "item"]) for name, rows in parts.items()]
 
 
 def assemble(report: str, as_of: dt.date, sections: list[DataFrame], names: list[str]) -> DataFrame:
@@ -110,16 +119,19 @@ def forecast_document(tickets: DataFrame, products_df: DataFrame, as_of: dt.date
 
 
 def trends_document(tickets: DataFrame, products_df: DataFrame, as_of: dt.date) -> DataFrame:
-    """Recent days, categories, product classes, the headline insights, busiest
-    hours and weekday patterns."""
+    """Recent days, categories, the size of each product class and its best sellers, the
+    headline insights, busiest hours and weekday patterns."""
     cats = products.category_trend(tickets, products_df, as_of)
     classes = products.product_classification(tickets, products_df, as_of)
     extra = sections.trends_sections(tickets, as_of)
-    names = ["recent_days", "categories", "product_classes", "insights", *extra]
+    sizes = classes.groupBy("classification").agg(F.count(F.lit(1)).alias("products"), F.sum("units").alias("units"),
+                                                  F.sum("revenue").alias("revenue"))
+    names = ["recent_days", "categories", "class_sizes", "product_classes", "insights", *extra]
     return assemble("trends", as_of, [
         many(periods.recent_trend(tickets, as_of), "recent_days", ["sale_date"]),
         many(cats, "categories", [-F.col("revenue"), F.col("category")]),
-        many(classes, "product_classes", [-F.col("units"), F.col("product_id")]),
+        many(sizes, "class_sizes", [-F.col("units"), "classification"]),
+        best(classes, "product_classes", [-F.col("units"), F.col("product_id")]),
         one(comparison.trend_insights(tickets, products_df, as_of), "insights"), *details(extra)], names)
 
 

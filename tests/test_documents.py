@@ -47,6 +47,8 @@ def test_other_documents_have_their_sections(spark):
     units = [p["units"] for p in trends["product_classes"]]
     assert units == sorted(units, reverse=True)
     assert trends["insights"]["star_product_id"] == trends["product_classes"][0]["product_id"]
+    on_sale = products.active_products(t.products).count()
+    assert sum(c["products"] for c in trends["class_sizes"]) == on_sale > len(trends["product_classes"]) == documents.LISTED
     cmp_doc = _doc(documents.comparison_document(t.tickets, AS_OF))
     variations = {v["metric"]: v for v in cmp_doc["variations"]}
     expected = {r["metric"]: r["pct_change"] for r in comparison.month_variation(t.tickets, AS_OF).collect()}
