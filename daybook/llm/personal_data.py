@@ -22,8 +22,6 @@ SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string,contex
 PLACED_TOGETHER = 200
 #: Of longer words, the last characters count.
 WORD_CHARS = 60
-#: Scores have settled when a turn adds less than this to their sum.
-SETTLED = 0.001
 
 # Where a match may begin in a run of characters: at its first one, or behind the last match. Any
 # later place would match the same, but trying each makes long runs slow.
@@ -171,17 +169,18 @@ def _trusted_patterns(listed: DataFrame, least_known: int, confidence: float) ->
     Known values score 1. A pattern scores the mean of its distinct values, and an
     unknown value as much as the best pattern that can reveal it. Patterns need
     enough values that are known or reached ``confidence`` in the turn before. Scores
-    only rise, so the turns end once their sum hardly does.
+    only rise; the turns end with the first one that adds no such value and trusts no
+    further pattern.
     """
     graph = staged(listed.groupBy("pattern", "value").agg(
         F.max("is_known").alias("is_known"), F.max("reveals").alias("reveals")), "personal")
-    scored, total = graph.withColumn("score", F.col("is_known").cast("double")), -1.0
+    scored, settled = graph.withColumn("score", F.col("is_known").cast("double")), None
     while True:
         patterns = staged(scored.groupBy("pattern").agg(
             F.avg("score").alias("trust"), F.count_if(F.col("score") >= confidence).alias("accepted"))
             .filter(F.col("accepted") >= least_known), "personal")
-        before, total = total, patterns.agg(F.sum("trust")).first()[0] or 0.0
-        if total - before < SETTLED:
+        before, settled = settled, patterns.agg(F.sum("accepted"), F.count_if(F.col("trust") >= confidence)).first()
+        if settled == before:
             return patterns.filter(F.col("trust") >= confidence).select("pattern")
         values = staged(graph.filter("not is_known and reveals").join(patterns, "pattern")
                         .groupBy("value").agg(F.max("trust").alias("trust")), "personal")
