@@ -3,14 +3,15 @@
 Rows are shuffled by a seeded key and ranked within their source. Ordered by
 rank divided by the source's size, the sources interleave in proportion, so any
 stretch of that order has the mixture of the whole. The order is cut into
-stretches of equal length.
+stretches of equal length. Copies of a row have neighbouring ranks, so the ranks are
+first dealt out like cards, one to each shard in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.ordering import random_key, running_total, slice_bits, slice_of
@@ -25,7 +26,7 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 11, source: str
 
     Shards differ by one row at most, and a source's rows in a shard differ from
     its share by no more rows than there are sources. Null is a source of its own; null texts and ids are
-    rows like any other, equal rows take neighbouring places, and an empty table
+    rows like any other, equal rows are spread over the shards, and an empty table
     gives an empty result.
     """
     n_rows = docs.count()
@@ -38,7 +39,7 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 11, source: str
     slices = staged(rows.groupBy(*SOURCE, "_slice").agg(F.count("*").alias("total")), "shard")
     sizes = slices.groupBy(*SOURCE).agg(F.sum("total").alias("_source_rows"))
     ranked = running_total(rows, slices.join(sizes, SOURCE), SOURCE, "_slice", ["_key"], one,
-                           "_rank")
+                           "_rank").withColumn("_rank", _dealt("_rank", "_source_rows", shards))
     # The middle of the row's place in its source runs from 0 to 1; stretches of it are equally full.
     ranked = ranked.withColumns({
         "_place": (F.col("_rank") + 0.5) / F.col("_source_rows"),
@@ -50,6 +51,12 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 11, source: str
     return unpacked(placed, docs.columns, shard=shard.cast("int"), slot=F.col("_at") - first)
 
 
+def _dealt(rank: str, ranks: str, hands: int) -> Column:
+    """The place of a rank after dealing all ranks to ``hands`` in turn and laying these end to end."""
+    return F.expr(f"{rank} % {hands} * ({ranks} div {hands}) + least({rank} % {hands}, {ranks} % {hands})"
+                  f" + {rank} div {hands}")
+
+
 def _stretch_sizes(sizes: DataFrame, stretches: int) -> DataFrame:
     """How many rows fall into each stretch, from the sizes of the sources alone."""
     def ranks_below(end: str) -> str:

@@ -87,6 +87,17 @@ def test_every_shard_has_the_mixture(spark):
         assert all(abs(count[s] - n / 7) <= len(every) for s, n in every.items())
 
 
+def test_copies_of_a_row_go_to_different_shards(spark):
+    rows = [(i // 3, f"text {i // 3}", "ab"[i // 3 % 2]) for i in range(3000)] + [(-1, "hot", "a")] * 1500
+    got = interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10).collect()
+    shards = defaultdict(list)
+    for row in got:
+        shards[row.doc_id].append(row.shard)
+    hot = Counter(shards.pop(-1))
+    assert len(hot) == 10 and max(hot.values()) - min(hot.values()) <= 4
+    assert sum(len(set(found)) == 3 for found in shards.values()) >= 0.98 * len(shards)
+
+
 def test_odd_rows_are_dealt_out_too(spark):
     got = interleaved_shards(odd_frame(spark), 24).collect()
     assert len(got) == len(odd_documents())
