@@ -3,7 +3,9 @@
 A gear hash rolls over the bytes of a text; the text is cut behind white space
 where one byte of the hash is small enough. The cuts depend only on the 16 bytes
 before them, so a passage is cut alike wherever it stands, and an insertion
-changes only the chunks it touches. Single chunks recur by chance, the more the
+changes only the chunks it touches. Where some words in a row bring no cut, each
+further word is one until the hash cuts again, so that monotonous passages have cuts
+too. Single chunks recur by chance, the more the
 larger the corpus, so what is compared by digest is each chunk together with as
 many that follow as make up the least length of a passage.
 """
@@ -25,6 +27,8 @@ from daybook.llm.staging import staged
 GEAR = np.random.default_rng(1).integers(0, 1 << 16, 256, dtype=np.uint16)
 #: Words of a chunk on average.
 CHUNK_WORDS = 4
+#: Words after a cut by the hash without another, from which on every word ends a chunk.
+PATIENCE = 11
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 CHUNKS = "ends array<int>, words array<int>, digests array<long>, again array<boolean>"
@@ -55,7 +59,7 @@ def chunks(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     data = np.frombuffer(encoded, np.uint8)
     space = WHITE_SPACE[data]
     word_ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    cuts = word_ends[gear_hash(data)[word_ends] >> 8 < 256 // CHUNK_WORDS] + 1
+    cuts = word_ends[cut_words(gear_hash(data)[word_ends] >> 8 < 256 // CHUNK_WORDS)] + 1
     ends = np.unique(np.append(cuts, len(data)))[0 if len(data) else 1:]
     starts = np.append(0, ends)[:-1]
     characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)[ends - 1]
@@ -67,6 +71,12 @@ def chunks(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return characters, words, digests, last[first[same]] < np.arange(len(last))
 
 
+def cut_words(by_hash: np.ndarray) -> np.ndarray:
+    """Whether each word ends a chunk: by the hash, or as none of the last ``PATIENCE`` words did."""
+    at = np.arange(len(by_hash))
+    return by_hash | (at - np.maximum.accumulate(np.where(by_hash, at, -1)) >= PATIENCE)
+
+
 def last_chunks(words: np.ndarray, least_words: int) -> np.ndarray:
     """The last chunk of the shortest stretch of ``least_words`` words or more from each chunk on.
 
@@ -85,8 +95,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, text: str = "text"
     characters, and size in words). Each passage consists of stretches of at least
     ``least_words`` words that occur word for word before; those that touch are
     joined. A shared passage is found if that many words lie between two of its
-    cuts, which twice as many words nearly always fulfil. The first copy of a
-    passage always stays. Null and empty texts have none. Rows with the same id are
+    cuts, which 30 words more always fulfil. The first copy of a passage always stays. Null and empty texts have none. Rows with the same id are
     one document and do not repeat each other; documents without an id come last
     and are one as well.
     """

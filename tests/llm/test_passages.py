@@ -81,6 +81,16 @@ def test_phrases_that_recur_by_chance_are_no_passage(spark):
     assert run["size"] >= 50 and not any(found.values())
 
 
+@pytest.mark.parametrize("vocabulary", [["the"], ["a", "b"], ["so", "it", "goes"], words(5, 2000)])
+def test_every_passage_of_fifty_words_shares_a_stretch(vocabulary):
+    rng = random.Random(6)
+    for turn in range(400):
+        passage = " ".join(rng.choices(vocabulary, k=50))
+        one, other = (set(chunks(f"{prose(turn * 2 + i, rng.randint(1, 40))} {passage} {prose(-turn - i, 9)}", 20)[2]
+                          .tolist()) for i in range(2))
+        assert one & other, passage
+
+
 def passages_corpus():
     """Clean documents, and documents that share a passage of sixty words at different places."""
     shared = " ".join(words(99, 60))
