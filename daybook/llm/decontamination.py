@@ -12,15 +12,23 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.staging import packed, restored, unpacked
+from daybook.llm.repeats import joined
+from daybook.llm.staging import packed, restored, staged, unpacked
 
-#: Bytes of benchmark text whose tables one Python worker holds at once, about.
-BLOCK_BYTES = 16_000_000
+#: Bytes of benchmark text that one job searches for. Its tables take about 130 times as much memory
+#: in each Python worker.
+BLOCK_BYTES = 2_000_000
+
+HITS, ITEMS = "array<struct<start:int,end:int>>", "array<string>"
+ARROW_HITS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -83,7 +91,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     ``docs`` are kept as they are, repeats included.
 
     The benchmark is the query set: it is searched for in blocks of bounded
-    size, each a pass over the texts within the same job.
+    size, each in a job of its own that reads all texts.
     """
     found = _searched(docs, benchmark, window, text, item_text, item_id)
     n_hit = F.aggregate("_hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
@@ -107,55 +115,66 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, text: str, ite
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     context = docs.sparkSession.sparkContext
-    found = packed(docs, _text=F.coalesce(F.col(text), F.lit("")),
-                   _hits=F.array().cast("array<struct<start:int,end:int>>"),
-                   _items=F.array().cast("array<string>"))
+    rows = packed(docs, _text=F.coalesce(F.col(text), F.lit("")))
+    if blocks == 1:
+        return _scanned(rows, context.broadcast([tuple(item) for item in items.collect()]), window)
+    rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "benchmark")
+    parts = []
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        found = found.mapInArrow(_searcher(context.broadcast([(r.id, r.text) for r in rows]), window),
-                                 found.schema)
-    if blocks > 1:
-        found = found.withColumns({"_hits": _merged("_hits"),
-                                   "_items": F.array_sort(F.array_distinct("_items"))})
-    return found
+        part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        sent = context.broadcast([tuple(item) for item in part])
+        hit = _scanned(rows.select("_row", "_text"), sent, window).filter(F.size("_hits") > 0)
+        parts.append(staged(hit.drop("_text"), "benchmark"))
+        sent.unpersist()
+    together = reduce(DataFrame.union, parts).groupBy("_row").agg(
+        F.flatten(F.collect_list("_hits")).alias("_hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_items")))).alias("_items"))
+    found = staged(together.withColumn("_hits", F.pandas_udf(_merged, HITS)("_hits")), "benchmark")
+    return rows.join(found, "_row", "left").withColumns({
+        "_hits": F.coalesce("_hits", F.array().cast(HITS)),
+        "_items": F.coalesce("_items", F.array().cast(ITEMS))})
+
+
+def _scanned(rows: DataFrame, items: Broadcast, window: int) -> DataFrame:
+    """``rows`` with what one block of the benchmark shares with ``_text``."""
+    none = {"_hits": F.lit(None).cast(HITS), "_items": F.lit(None).cast(ITEMS)}
+    return rows.mapInArrow(_searcher(items, window), rows.withColumns(none).schema)
 
 
 def _count_words(text):
     return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++")).cast("long")
 
 
-def _searcher(items, window: int):
+@lru_cache(maxsize=1)
+def _tables(items: Broadcast, window: int) -> list[PhraseSearch]:
+    """The search for a block, built once in each Python worker."""
+    return searches((text for _, text in items.value), window)
+
+
+def _searcher(items: Broadcast, window: int):
     """Scan batches of texts for one block of the benchmark and add what is found."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = searches((text for _, text in items.value), window)
-        ids = [item for item, _ in items.value]
+        tables, ids = _tables(items, window), [item for item, _ in items.value]
         for batch in batches:
-            at = {name: batch.schema.get_field_index(name) for name in ("_text", "_hits", "_items")}
-            hits, named = batch.column(at["_hits"]).to_pylist(), batch.column(at["_items"]).to_pylist()
-            for row, text in enumerate(batch.column(at["_text"])):
-                words = words_of(text.as_py())
-                found = sorted((start, start + table.length, items_)
-                               for table in tables for start, items_ in table.find(words))
-                for start, end, items_ in found:
-                    if hits[row] and start <= hits[row][-1]["end"] and start >= hits[row][-1]["start"]:
-                        hits[row][-1]["end"] = max(end, hits[row][-1]["end"])
+            hits, named = [], []
+            for text in batch.column("_text"):
+                words, stretches, names = words_of(text.as_py()), [], set()
+                for start, end, items_ in sorted((start, start + table.length, items_)
+                                                 for table in tables for start, items_ in table.find(words)):
+                    if stretches and start <= stretches[-1]["end"]:
+                        stretches[-1]["end"] = max(end, stretches[-1]["end"])
                     else:
-                        hits[row].append({"start": start, "end": end})
-                    named[row] += (ids[i] for i in items_ if ids[i] is not None)
-                named[row] = sorted(set(named[row]))
-            columns = batch.columns
-            for name, values in (("_hits", hits), ("_items", named)):
-                columns[at[name]] = pa.array(values, batch.schema.field(name).type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+                        stretches.append({"start": start, "end": end})
+                    names.update(ids[i] for i in items_ if ids[i] is not None)
+                hits.append(stretches)
+                named.append(sorted(names))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(hits, ARROW_HITS), pa.array(named, pa.list_(pa.string()))],
+                names=[*batch.schema.names, "_hits", "_items"])
     return search
 
 
-def _merged(hits: str):
-    """Stretches found by several passes, with those that touch joined into one."""
-    kind = "array<struct<start:int,end:int>>"
-    return F.aggregate(F.array_sort(hits), F.array().cast(kind), lambda done, hit: F.when(
-        F.try_element_at(done, F.lit(-1))["end"] >= hit["start"],
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-            F.greatest(F.try_element_at(done, F.lit(-1))["end"], hit["end"]).alias("end")))))
-        .otherwise(F.concat(done, F.array(hit))))
+def _merged(hits: pd.Series) -> pd.Series:
+    """Stretches found in several blocks, with those that touch joined into one."""
+    return hits.map(lambda found: [{"start": run["start"], "end": run["end"]} for run in joined(
+        ((hit["start"], hit["end"], hit["start"], hit["end"]) for hit in found), 1)])
