@@ -70,6 +70,25 @@ def test_books_settle_sales_at_the_price_of_their_moment(spark):
     assert rejected == {5: "product_not_found", 6: "product_not_found"}
 
 
+def test_many_versions_are_not_compared_with_every_submission(spark):
+    # Made-up price changes every two minutes, two of them at the same moment, until product 1 is removed.
+    prods, tickets, _, requests = frames(
+        spark, products=[product(1, "Tinto", price=1000), product(2, "Pandebono", price=3000)],
+        requests=[request(i, i % 3 or None, 1, _at(i - 5)) for i in range(90)])
+    updates = [(i, "update", 1, "Tinto", str(1000 + 100 * i), None, _at(2 * (i - (i == 9)))) for i in range(1, 30)]
+    history = changes.catalog_history(prods, spark.createDataFrame(
+        updates + [(30, "delete", 1, None, None, None, _at(70))], PRODUCT_CHANGES), tickets).checkpoint()
+    assessed = settlement.assess_at_request_time(requests, history)
+    assert "Join" not in assessed._jdf.queryExecution().optimizedPlan().toString()
+
+    def price(i):
+        if i % 3 != 1:
+            return money(3000) if i % 3 else None
+        past = [u for u in updates if u[-1] <= _at(i - 5)]
+        return money(max(past, key=lambda u: (u[-1], u[0]))[4] if past else 1000) if i - 5 < 70 else None
+    assert {r["request_id"]: r["unit_price"] for r in spark_rows(assessed)} == {i: price(i) for i in range(90)}
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_catalog_stream_equals_one_run_over_all_requests(spark, files):
     t = Tables.load(spark, data_dir("odd"))
